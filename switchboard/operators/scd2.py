@@ -135,27 +135,30 @@ def cdc_delta(batch: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFram
 
 def scd2_apply(dim: DataFrame, batch: DataFrame, spec: DimensionSpec,
                as_of: Column | dt.date, max_key: int) -> DataFrame:
-    """Dimension after applying one batch (one drop) at ``as_of``.
+    """Dimension after applying one batch at ``as_of`` (a date, or a column
+    of the batch when its keys come from drops of different days).
 
     Changed keys have their active row closed (active_flag 0, end_date as_of)
     and a new version opened (active_flag 1, start_date as_of, end_date open);
     new keys are opened. New surrogate keys follow ``max_key`` densely in
-    natural-key order. Untouched rows pass unchanged.
+    natural-key order; the numbering window spans one batch (a drop, or the
+    newest drops of all org folders), which is bounded by the files' size.
+    Untouched rows pass unchanged.
     """
     key = spec.natural_key
     as_of_c = as_of if isinstance(as_of, Column) else F.lit(as_of)
+    batch = batch.withColumn("_as_of", as_of_c.cast("date"))
     delta = cdc_delta(batch, dim, spec)
-    updates = delta.filter(F.col("action") == "update").select(key).withColumn("_upd", F.lit(True))
+    updates = delta.filter(F.col("action") == "update").select(key, "_as_of")
+    closing = F.col("_as_of").isNotNull() & (F.col("active_flag") == 1)
     kept = (dim.join(updates, key, "left")
-            .withColumn("end_date", F.when(F.col("_upd") & (F.col("active_flag") == 1), as_of_c)
-                        .otherwise(F.col("end_date")))
-            .withColumn("active_flag", F.when(F.col("_upd") & (F.col("active_flag") == 1), F.lit(0))
-                        .otherwise(F.col("active_flag")))
+            .withColumn("end_date", F.when(closing, F.col("_as_of")).otherwise(F.col("end_date")))
+            .withColumn("active_flag", F.when(closing, F.lit(0)).otherwise(F.col("active_flag")))
             .select(*[_typed(spec, c) for c in spec.table_columns]))
     wk = Window.orderBy(key)
     opened = (delta.withColumn(spec.surrogate_key, F.lit(max_key) + F.row_number().over(wk))
               .withColumn("active_flag", F.lit(1))
-              .withColumn("start_date", as_of_c)
+              .withColumn("start_date", F.col("_as_of"))
               .withColumn("end_date", F.lit(OPEN_END))
               .select(*[_typed(spec, c) for c in spec.table_columns]))
     return kept.unionByName(opened)

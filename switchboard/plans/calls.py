@@ -129,3 +129,13 @@ def escalation_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
     esc, reason = C.escalation_draw("request_id")
     return calls.select(F.col("request_id").alias("call_id"),
                         esc.alias("escalation"), reason.alias("escalation_reason"))
+
+
+# Every intent key of the completed calls, as one sorted text.
+INTENT_KEYS_BATCH_SQL = """
+WITH k AS (SELECT DISTINCT unnest(map_keys(tone_data.level_1)) AS intent
+           FROM call_docs WHERE process_status = 'Process Completed')
+SELECT coalesce(string_agg(intent, ', ' ORDER BY intent COLLATE C), '') AS intents,
+       count(intent) AS distinct_intents FROM k
+"""
+

@@ -175,3 +175,31 @@ def apply_drop(dim: DataFrame, drop_file: DataFrame, spec: DimensionSpec,
     records, _ = drop_records(drop_file, spec)
     batch = scd2._last_line_per_key(records, spec, ["file_path"]).select(*spec.column_names)
     return scd2.scd2_apply(dim, batch, spec, as_of, max_key)
+
+
+def agent_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agent dimension with type-2 history from user drops."""
+    return dimension_history(spark, tables_dir, "agent")
+
+
+def org_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Organisation dimension; incomplete organisation records are not loaded."""
+    return dimension_history(spark, tables_dir, "org")
+
+
+def client_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dimension_history(spark, tables_dir, "client")
+
+
+def product_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product dimension; fields are matched by name, price stays text."""
+    return dimension_history(spark, tables_dir, "product")
+
+
+def crm_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CRM customer dimension, compared in the target's types."""
+    return dimension_history(spark, tables_dir, "crm")
+
+
+def channel_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dimension_history(spark, tables_dir, "channel")
