@@ -50,7 +50,7 @@ def csat_ces_nps_by_org(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = FX.load_fact(store, "experience", batch, dims)
     orgs = batch.select(F.col("request_id").alias("interaction_id"),
                         F.col("organisation_id_id").alias("organisation_id"))
-    rows = fact.join(orgs, "interaction_id", "left")
+    rows = fact.drop("organisation_id").join(orgs, "interaction_id", "left")
     return (rows.groupBy("organisation_id").agg(
         F.count(F.lit(1)).alias("calls"),
         F.avg("csat_score").alias("avg_csat"),
