@@ -46,6 +46,18 @@ def _key(name: str) -> Column:
     return F.col(f"_key_{name}").cast("bigint").alias(name)
 
 
+def experience_scores() -> list[Column]:
+    """csat_score, ces_score and nps_score of the experience fact.
+
+    The scores are stand-in draws keyed by the call id alone, so they can be
+    computed from the call batch without the key lookups of the load.
+    """
+    k = F.col("request_id")
+    return [C.truncated_score(C.score_draw(k, "customer_satisfaction_rates")).alias("csat_score"),
+            C.truncated_score(C.score_draw(k, "customer_effort_score")).alias("ces_score"),
+            C.truncated_score(C.score_draw(k, "NPS_Score")).alias("nps_score")]
+
+
 def _fact_columns(fact: str) -> list[Column]:
     agent_top = C.sentiment_top("tone_data.Sentiment.agent_sentiment")
     cust_top = C.sentiment_top("tone_data.Sentiment.customer_sentiment")
@@ -89,9 +101,7 @@ def _fact_columns(fact: str) -> list[Column]:
     k = F.col("request_id")
     return [
         iid, _key("customer_id"), _key("product_id"), _key("organisation_id"), _key("channel_id"),
-        C.truncated_score(C.score_draw(k, "customer_satisfaction_rates")).alias("csat_score"),
-        C.truncated_score(C.score_draw(k, "customer_effort_score")).alias("ces_score"),
-        C.truncated_score(C.score_draw(k, "NPS_Score")).alias("nps_score"),
+        *experience_scores(),
         C.score_draw(k, "customer_rating").alias("customer_rating"),
         F.lit(None).cast("string").alias("customer_churn"),
         C.intent_text("tone_data.level_1").alias("customer_intent"),

@@ -45,18 +45,20 @@ def aht_by_org_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csat_ces_nps_by_org(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score summaries per organisation from the experience fact rows."""
-    store, batch, dims = FX.fact_inputs(spark, tables_dir, "csat_ces_nps_by_org")
-    fact = FX.load_fact(store, "experience", batch, dims)
-    orgs = batch.select(F.col("request_id").alias("interaction_id"),
-                        F.col("organisation_id_id").alias("organisation_id"))
-    rows = fact.drop("organisation_id").join(orgs, "interaction_id", "left")
+    """Score summaries per organisation from the experience scores.
+
+    The experience fact holds one row per deduplicated completed call, and
+    its scores depend only on the call id, so the summary is taken straight
+    from the call batch: no dimension build and no join back to the calls.
+    """
+    rows = _batch(spark, tables_dir).select(
+        F.col("organisation_id_id").cast("bigint").alias("organisation_id"), *FX.experience_scores())
     return (rows.groupBy("organisation_id").agg(
         F.count(F.lit(1)).alias("calls"),
         F.avg("csat_score").alias("avg_csat"),
-        (F.count(F.when(F.col("csat_score") >= 4, 1)) / F.count("csat_score")).alias("csat_top_share"),
+        F.try_divide(F.count(F.when(F.col("csat_score") >= 4, 1)), F.count("csat_score")).alias("csat_top_share"),
         F.avg("ces_score").alias("avg_ces"),
-        (F.count(F.when(F.col("ces_score") <= 2, 1)) / F.count("ces_score")).alias("ces_low_share"),
+        F.try_divide(F.count(F.when(F.col("ces_score") <= 2, 1)), F.count("ces_score")).alias("ces_low_share"),
         F.avg("nps_score").alias("avg_nps")))
 
 
@@ -69,7 +71,7 @@ def agent_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
                         label.alias("label"), tone.alias("tone"), esc.alias("esc"))
     totals = base.groupBy("agent_id").agg(
         F.count(F.lit(1)).alias("calls"), F.avg("score").alias("avg_compliance"),
-        (F.count(F.when(F.col("label") == "POSITIVE", 1)) / F.count("label")).alias("positive_share"),
+        F.try_divide(F.count(F.when(F.col("label") == "POSITIVE", 1)), F.count("label")).alias("positive_share"),
         F.avg(F.when(F.col("esc") == "yes", 1.0).otherwise(0.0)).alias("escalation_rate"))
     # Most common tone: count per (agent, tone), then the max by (count, -tone).
     tones = (base.filter(F.col("tone").isNotNull()).groupBy("agent_id", "tone")
