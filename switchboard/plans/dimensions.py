@@ -122,20 +122,29 @@ CHANNEL = DimensionSpec(
 SPECS: dict[str, DimensionSpec] = {s.name: s for s in (AGENT, ORG, CLIENT, PRODUCT, CRM, CHANNEL)}
 
 
-def drops(files: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """The entity's drops: first copies of non-empty files, with ``as_of``."""
-    return (L.first_copies(files.filter(F.col("entity") == spec.entity))
-            .withColumn("as_of", F.to_date("modified_at")))
+def drops(files: DataFrame, spec: DimensionSpec, deduped: bool = False) -> DataFrame:
+    """The entity's drops: first copies of non-empty files, with ``as_of``.
+
+    ``deduped`` says ``files`` already holds only first copies (the copy
+    test is per org folder and entity, so it can run once for all entities).
+    """
+    mine = files.filter(F.col("entity") == spec.entity)
+    return (mine if deduped else L.first_copies(mine)).withColumn("as_of", F.to_date("modified_at"))
 
 
-def drop_records(drop_files: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, DataFrame]:
+def drop_records(drop_files: DataFrame, spec: DimensionSpec,
+                 keep_checked=None) -> tuple[DataFrame, DataFrame]:
     """(typed loadable records, quarantined lines) of a set of drop files.
 
     Records keep file_path, modified_at, as_of and line_no so that drops can
-    be ordered and the last line per key found.
+    be ordered and the last line per key found. ``keep_checked``, if given,
+    stores the validated lines (e.g. as a table of the run) and returns them
+    read back, so records and quarantine come from one validation pass.
     """
     lines = L.landing_lines(drop_files).withColumn("as_of", F.to_date("modified_at"))
     checked = validate_entity_lines(lines, spec.entity)
+    if keep_checked is not None:
+        checked = keep_checked(checked)
     typed = checked.filter("valid").select(
         "file_path", "modified_at", "as_of", "line_no", "line", *spec.project(F.col("record")))
     typed = typed.filter(F.col(spec.natural_key).isNotNull())
@@ -148,10 +157,15 @@ def drop_records(drop_files: DataFrame, spec: DimensionSpec) -> tuple[DataFrame,
     return typed.drop("line"), bad
 
 
-def history(files: DataFrame, spec: DimensionSpec, store: Store) -> DataFrame:
+def history(files: DataFrame, spec: DimensionSpec, store: Store, deduped: bool = False) -> DataFrame:
     """Build the dimension: silver records and quarantine are written first,
-    then every version after the last drop is replayed and written."""
-    records, bad = drop_records(drops(files, spec), spec)
+    then every version after the last drop is replayed and written.
+
+    The validated lines are written once, and silver records and quarantine
+    both read that table, so each line is parsed and checked once.
+    """
+    records, bad = drop_records(drops(files, spec, deduped), spec,
+                                keep_checked=lambda df: store.write(f"checked_{spec.entity}", df))
     store.append(f"quarantine_{spec.entity}", bad)
     silver = store.write(f"silver_{spec.entity}", records)
     return store.write(f"{spec.name}_dim", scd2.replay_history(silver, spec))
@@ -164,9 +178,13 @@ def dimension_history(spark: SparkSession, tables_dir: str, name: str) -> DataFr
 
 
 def build_all(spark: SparkSession, tables_dir: str, store: Store) -> dict[str, DataFrame]:
-    """The six dimensions in load order, written to ``store``."""
-    files = L.read_landing(spark, tables_dir)
-    return {name: history(files, spec, store) for name, spec in SPECS.items()}
+    """The six dimensions in load order, written to ``store``.
+
+    Copies of already-received files are removed once for all entities and
+    kept as a table of the run, which every dimension then reads.
+    """
+    firsts = store.write("landing_first_copies", L.first_copies(L.read_landing(spark, tables_dir)))
+    return {name: history(firsts, spec, store, deduped=True) for name, spec in SPECS.items()}
 
 
 def apply_drop(dim: DataFrame, drop_file: DataFrame, spec: DimensionSpec,
