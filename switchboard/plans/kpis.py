@@ -83,6 +83,56 @@ def agent_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
         "agent_id", "calls", "avg_compliance", "positive_share", "top_tone", "escalation_rate")
 
 
+def sentiment_alignment_by_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per agent: how often the agent's dominant sentiment matches the customer's.
+
+    Over the deduplicated completed calls of each non-null agent: ``calls``,
+    ``labelled`` (both speakers have a dominant label), ``aligned`` (the two
+    labels are equal), ``aligned_share`` (aligned / labelled, null if none
+    is labelled) and ``positive_over_negative`` (the agent sounds POSITIVE
+    while the customer is NEGATIVE). A low aligned share or many
+    positive-over-negative calls marks an agent for coaching review. One
+    grouped aggregation with partial aggregation before the shuffle.
+    """
+    calls = _batch(spark, tables_dir).filter(F.col("agent_id_id").isNotNull())
+    agent = C.sentiment_top("tone_data.Sentiment.agent_sentiment")["label"]
+    cust = C.sentiment_top("tone_data.Sentiment.customer_sentiment")["label"]
+    base = calls.select(F.col("agent_id_id").alias("agent_id"), agent.alias("a"), cust.alias("c"))
+    both = F.col("a").isNotNull() & F.col("c").isNotNull()
+    aligned = F.count(F.when(both & (F.col("a") == F.col("c")), 1))
+    return base.groupBy("agent_id").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count(F.when(both, 1)).alias("labelled"),
+        aligned.alias("aligned"),
+        F.try_divide(aligned, F.count(F.when(both, 1))).alias("aligned_share"),
+        F.count(F.when((F.col("a") == "POSITIVE") & (F.col("c") == "NEGATIVE"), 1))
+        .alias("positive_over_negative"))
+
+
+# Agent/customer sentiment alignment per agent: dominant label = greatest
+# non-null value, ties to the first key in byte order.
+SENTIMENT_ALIGNMENT_SQL = """
+WITH b AS (
+  SELECT * FROM call_docs WHERE process_status = 'Process Completed'
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY landed_at DESC) = 1),
+l AS (
+  SELECT agent_id_id AS agent_id,
+    list_sort(list_transform(list_filter(map_entries(tone_data.Sentiment.agent_sentiment),
+              lambda e: e.value IS NOT NULL), lambda e: {'neg': -e.value, 'key': e.key}))[1].key AS a,
+    list_sort(list_transform(list_filter(map_entries(tone_data.Sentiment.customer_sentiment),
+              lambda e: e.value IS NOT NULL), lambda e: {'neg': -e.value, 'key': e.key}))[1].key AS c
+  FROM b WHERE agent_id_id IS NOT NULL)
+SELECT agent_id, count(*) AS calls,
+  count(*) FILTER (WHERE a IS NOT NULL AND c IS NOT NULL) AS labelled,
+  count(*) FILTER (WHERE a IS NOT NULL AND c IS NOT NULL AND a = c) AS aligned,
+  CASE WHEN count(*) FILTER (WHERE a IS NOT NULL AND c IS NOT NULL) = 0 THEN NULL
+       ELSE (count(*) FILTER (WHERE a IS NOT NULL AND c IS NOT NULL AND a = c))::DOUBLE
+            / count(*) FILTER (WHERE a IS NOT NULL AND c IS NOT NULL) END AS aligned_share,
+  count(*) FILTER (WHERE a = 'POSITIVE' AND c = 'NEGATIVE') AS positive_over_negative
+FROM l GROUP BY agent_id
+"""
+
+
 def sentiment_mix_by_org_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     calls = _batch(spark, tables_dir)
     day = F.to_date(C.call_time("original_date"))
