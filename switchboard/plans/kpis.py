@@ -63,24 +63,33 @@ def csat_ces_nps_by_org(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def agent_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per agent: calls, mean compliance, positive sentiment share, most
+    common final tone and escalation rate.
+
+    One scan and one deduplication of the calls feed a single aggregation at
+    (agent, tone) grain; the agent totals and the top tone are then taken
+    from that much smaller result, so the calls are never read twice.
+    """
     calls = _batch(spark, tables_dir).filter(F.col("agent_id_id").isNotNull())
     label = C.sentiment_top("tone_data.Sentiment.agent_sentiment")["label"]
     esc, _ = C.escalation_draw("request_id")
     tone = F.lower(F.trim(F.col("tone_data.agent_final_tone")))
-    base = calls.select(F.col("agent_id_id").alias("agent_id"), _score().alias("score"),
-                        label.alias("label"), tone.alias("tone"), esc.alias("esc"))
-    totals = base.groupBy("agent_id").agg(
-        F.count(F.lit(1)).alias("calls"), F.avg("score").alias("avg_compliance"),
-        F.try_divide(F.count(F.when(F.col("label") == "POSITIVE", 1)), F.count("label")).alias("positive_share"),
-        F.avg(F.when(F.col("esc") == "yes", 1.0).otherwise(0.0)).alias("escalation_rate"))
-    # Most common tone: count per (agent, tone), then the max by (count, -tone).
-    tones = (base.filter(F.col("tone").isNotNull()).groupBy("agent_id", "tone")
-             .agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("agent_id").orderBy(F.col("n").desc(), F.col("tone").asc())
-    top = tones.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select(
-        "agent_id", F.col("tone").alias("top_tone"))
-    return totals.join(top, "agent_id", "left").select(
-        "agent_id", "calls", "avg_compliance", "positive_share", "top_tone", "escalation_rate")
+    score = _score()
+    per_tone = (calls.select(F.col("agent_id_id").alias("agent_id"), score.alias("score"),
+                             label.alias("label"), tone.alias("tone"), esc.alias("esc"))
+                .groupBy("agent_id", "tone").agg(
+                    F.count(F.lit(1)).alias("n"), F.sum("score").alias("score_sum"),
+                    F.count("score").alias("scored"), F.count("label").alias("labelled"),
+                    F.count(F.when(F.col("label") == "POSITIVE", 1)).alias("positive"),
+                    F.count(F.when(F.col("esc") == "yes", 1)).alias("escalated")))
+    # Most common tone: the least (-count, tone) among non-null tones.
+    tone_rank = F.when(F.col("tone").isNotNull(), F.struct((-F.col("n")).alias("m"), F.col("tone")))
+    return per_tone.groupBy("agent_id").agg(
+        F.sum("n").alias("calls"),
+        F.try_divide(F.sum("score_sum"), F.sum("scored")).alias("avg_compliance"),
+        F.try_divide(F.sum("positive"), F.sum("labelled")).alias("positive_share"),
+        F.min_by("tone", tone_rank).alias("top_tone"),
+        (F.sum("escalated") / F.sum("n")).alias("escalation_rate"))
 
 
 def sentiment_alignment_by_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
