@@ -29,13 +29,16 @@ class Words:
     """Words of documents ``first`` to ``first + len(bounds) - 1`` of a batch.
 
     ``hashes[bounds[i]:bounds[i + 1]]`` are those of the i-th document of the
-    block, ``ends`` the position of each word's last byte in ``data``.
+    block; ``begins`` and ``ends`` are the places of each word's first and last
+    byte in ``data``, ``starts`` those of each document's first byte.
     """
 
     first: int
     hashes: np.ndarray
     bounds: np.ndarray
+    begins: np.ndarray
     ends: np.ndarray
+    starts: np.ndarray
     data: np.ndarray
 
 
@@ -79,7 +82,7 @@ def _block(data: np.ndarray, starts: np.ndarray, first: int) -> Words:
     closes[borders - 1] = inside[borders - 1]
     begins, ends = np.flatnonzero(opens), np.flatnonzero(closes)
     if not len(begins):
-        return Words(first, np.zeros(0, np.uint64), np.zeros(len(starts), np.int64), ends, data)
+        return Words(first, np.zeros(0, np.uint64), np.zeros(len(starts), np.int64), begins, ends, starts, data)
     lengths = ends - begins + 1
     offsets = np.cumsum(lengths) - lengths
     place = np.arange(int(lengths.sum())) - np.repeat(offsets, lengths)
@@ -87,7 +90,7 @@ def _block(data: np.ndarray, starts: np.ndarray, first: int) -> Words:
     if lengths.max() > 4096:
         weight = weight * (2 * (place >> 12) + 1).astype(np.uint64)
     hashes = mix(np.add.reduceat(_BYTE[data[inside]] * weight, offsets) + lengths.astype(np.uint64))
-    return Words(first, hashes, np.searchsorted(begins, starts), ends, data)
+    return Words(first, hashes, np.searchsorted(begins, starts), begins, ends, starts, data)
 
 
 def shingles(block: Words, size: int) -> list[np.ndarray]:
