@@ -21,6 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,6 +121,18 @@ def toxicity(docs: DataFrame, model: Model) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(partial(_score, model=model), "doc_id long, score double")
 
 
+def _keep(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        text = batch.schema.get_field_index("text")
+        scores, = _score(iter([pa.RecordBatch.from_arrays([pa.nulls(batch.num_rows, pa.int64()), batch.column(text)], ["doc_id", "text"])]), model)
+        yield batch.filter(pa.compute.less(scores.column(1), THRESHOLD))
+
+
+def keep_clean(docs: DataFrame, model: Model) -> DataFrame:
+    """Rows of ``docs``, with all their columns, that score below THRESHOLD."""
+    return docs.mapInArrow(partial(_keep, model=model), docs.schema)
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of all documents by a model that a third of the labels had no part in."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1

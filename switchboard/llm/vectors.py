@@ -6,7 +6,7 @@ estimate of any inner product with the vector and a bound on its error. Vectors
 that agree in all bits of a table's sample are compared: where the bound lies below
 the limit, the pair is out; all others are recomputed exactly in double precision.
 The numbers of tables and bits follow from the number of vectors, so that buckets
-stay small and a pair at the limit is missed once in 10,000 times.
+stay small and a pair at the limit is missed once in 100,000 times.
 
 A large bucket is dealt out as pairs of blocks. A pair that meets in several tables
 counts in the first. Equal vectors are compared once. Vectors that are null, zero or
@@ -31,7 +31,7 @@ from switchboard.store import Store
 BITS = 256
 BLOCK = 1024  # vectors of a bucket compared with as many others in one go
 DEVIATIONS = 5.0  # of the estimate's error
-MISSED = 1e-4
+MISSED = 1e-5
 
 
 @lru_cache
