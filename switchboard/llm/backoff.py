@@ -29,7 +29,7 @@ from switchboard.llm.words import mix, words
 from switchboard.sources.tables import read_table
 from switchboard.store import Store
 
-BUCKET_BYTES = 24 << 20  # text for each hash bucket
+BUCKET_BYTES = 12 << 20  # text for each hash bucket
 DISCOUNTED = 5  # counts up to this are discounted
 END = np.uint64(0x1F83D9ABFB41BD6B)
 
