@@ -33,8 +33,9 @@ from switchboard.store import Store
 HASHES = 128  # of which each document keeps 16 bits apiece
 TREES, DEPTH = 16, 16  # keys of DEPTH hashes, begun at every eighth one
 LEAST_PREFIX = 3  # a pair at similarity 0.8 shares so much in some order but for 1 in 100,000
-REACH = 10  # neighbours looked at on either side
-PARTNERS = (2, 8, None)  # best candidates confirmed for each document, round by round; None: all
+REACH, FAR_REACH = 2, 10  # neighbours looked at on either side, at first and in crowded regions
+CROWDED = 4  # partners from which a document's region counts as crowded
+PARTNERS = (2, None)  # best candidates confirmed for each document, round by round; None: all
 
 _random = np.random.default_rng(11)
 _FACTOR = _random.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -70,11 +71,11 @@ def _sign(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.
                 ["doc_id", "n_shingles", "set_a", "set_b", "signature"])
 
 
-_PAIRS = "a long, b long, prefix int, tree int, key binary"
+_PAIRS = "a long, b long, prefix int, tree int, key binary, component long"
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], borders: bool) -> Iterator[pa.RecordBatch]:
-    """Pairs of near rows of sorted (tree, key, doc_id) rows.
+def _neighbours(batches: Iterator[pa.RecordBatch], reach: int, borders: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs of near rows, of different components, of sorted (tree, key, doc_id, component) rows.
 
     borders: also return the rows at either end of the partition (b is null),
     as some of their neighbours are in another one.
@@ -84,44 +85,60 @@ def _neighbours(batches: Iterator[pa.RecordBatch], borders: bool) -> Iterator[pa
         if not batch.num_rows:
             continue
         keys = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u2").reshape(-1, DEPTH)
-        rows = np.column_stack([batch.column(0).to_numpy().astype(np.int64), batch.column(2).to_numpy(), keys.astype(np.int64)])
+        rows = np.column_stack([batch.column(0).to_numpy().astype(np.int64), batch.column(2).to_numpy(), batch.column(3).to_numpy(), keys.astype(np.int64)])
         if first is None:
-            first, kept = rows[:REACH], rows[:0]
-        yield _pairs_of(np.concatenate([kept, rows]))
-        kept = np.concatenate([kept, rows])[-REACH:]
+            first, kept = rows[:reach], rows[:0]
+        yield _pairs_of(np.concatenate([kept, rows]), reach)
+        kept = np.concatenate([kept, rows])[-reach:]
     if borders and first is not None:
         ends = np.unique(np.concatenate([first, kept]), axis=0)
         none = pa.nulls(len(ends))
         yield pa.RecordBatch.from_arrays(
             [pa.array(ends[:, 1]), none.cast(pa.int64()), none.cast(pa.int32()), pa.array(ends[:, 0].astype(np.int32)),
-             pa.array([r.tobytes() for r in ends[:, 2:].astype(">u2")], pa.binary())], ["a", "b", "prefix", "tree", "key"])
+             pa.array([r.tobytes() for r in ends[:, 3:].astype(">u2")], pa.binary()), pa.array(ends[:, 2])],
+            ["a", "b", "prefix", "tree", "key", "component"])
 
 
-def _pairs_of(rows: np.ndarray) -> pa.RecordBatch:
+def _pairs_of(rows: np.ndarray, reach: int) -> pa.RecordBatch:
     at = np.arange(len(rows))
-    lo, hi = (np.concatenate(x) for x in zip(*((at[:-d], at[d:]) for d in range(1, REACH + 1))))
+    lo, hi = (np.concatenate(x) for x in zip(*((at[:-d], at[d:]) for d in range(1, reach + 1))))
     lo, hi = lo[rows[lo, 0] == rows[hi, 0]], hi[rows[lo, 0] == rows[hi, 0]]
-    prefix = np.cumprod(rows[lo, 2:] == rows[hi, 2:], axis=1).sum(1)
-    good = (prefix >= LEAST_PREFIX) & (rows[lo, 1] != rows[hi, 1])
+    prefix = np.cumprod(rows[lo, 3:] == rows[hi, 3:], axis=1).sum(1)
+    good = (prefix >= LEAST_PREFIX) & (rows[lo, 2] != rows[hi, 2])
     a, b = rows[lo[good], 1], rows[hi[good], 1]
     none = pa.nulls(len(a))
     return pa.RecordBatch.from_arrays(
         [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(prefix[good].astype(np.int32)),
-         none.cast(pa.int32()), none.cast(pa.binary())], ["a", "b", "prefix", "tree", "key"])
+         none.cast(pa.int32()), none.cast(pa.binary()), none.cast(pa.int64())], ["a", "b", "prefix", "tree", "key", "component"])
 
 
-def candidates(store: Store, signed: DataFrame) -> DataFrame:
-    """Pairs (a < b, score) that are neighbours in some order of the forest."""
-    rows = signed.select("doc_id", F.expr(f"concat(signature, substring(signature, 1, {2 * DEPTH}))").alias("hashes"),
+def candidates(store: Store, signed: DataFrame, name: str, reach: int) -> DataFrame:
+    """Pairs (a < b, score) of (doc_id, component, signature) rows that are neighbours in
+    some order of the forest and in different components."""
+    rows = signed.select("doc_id", "component", F.expr(f"concat(signature, substring(signature, 1, {2 * DEPTH}))").alias("hashes"),
                          F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")) \
-        .select("tree", F.expr(f"substring(hashes, 1 + tree * {2 * HASHES // TREES}, {2 * DEPTH})").alias("key"), "doc_id")
+        .select("tree", F.expr(f"substring(hashes, 1 + tree * {2 * HASHES // TREES}, {2 * DEPTH})").alias("key"), "doc_id", "component")
     order = ["tree", "key", "doc_id"]
-    near = store.write("neighbours", rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                       .mapInArrow(partial(_neighbours, borders=True), _PAIRS))
+    near = store.write(f"{name}/neighbours", rows.repartitionByRange(*order).sortWithinPartitions(*order)
+                       .mapInArrow(partial(_neighbours, reach=reach, borders=True), _PAIRS))
     # A few rows for each partition, however large the partitions are.
-    borders = near.where("b is null").select("tree", "key", F.col("a").alias("doc_id")) \
-        .coalesce(1).sortWithinPartitions(*order).mapInArrow(partial(_neighbours, borders=False), _PAIRS)
-    return near.where("b is not null").unionByName(borders).groupBy("a", "b").agg(F.sum("prefix").alias("score"))
+    borders = near.where("b is null").select("tree", "key", F.col("a").alias("doc_id"), "component") \
+        .coalesce(1).sortWithinPartitions(*order).mapInArrow(partial(_neighbours, reach=reach, borders=False), _PAIRS)
+    return store.write(f"{name}/pairs", near.where("b is not null").unionByName(borders).groupBy("a", "b").agg(F.sum("prefix").alias("score")))
+
+
+def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is in ``ids``.
+
+    A bitmap of hashed ids (at most 8 MB, sent to all executors) takes out most other
+    rows before the join, so that their texts are not shuffled.
+    """
+    place = lambda: F.pmod(F.xxhash64("doc_id"), F.lit(1 << 26))
+    bits = ids.select(place().alias("at")).groupBy(F.bitmap_bucket_number("at").alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("_bits"))
+    byte = F.conv(F.hex(F.expr("substring(_bits, cast(_at div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    return docs.withColumns({"_bucket": F.bitmap_bucket_number(place()), "_at": F.bitmap_bit_position(place())}) \
+        .join(F.broadcast(bits), "_bucket").where(F.getbit(byte, F.expr("cast(_at % 8 as int)")) == 1) \
+        .drop("_bucket", "_at", "_bits").join(ids, "doc_id", "left_semi")
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], shingle_words: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -145,40 +162,52 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     digest = ["set_a", "set_b", "n_shingles"]
     classes = store.write("classes", signed.where("n_shingles > 0").groupBy(*digest)
                           .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
-    ones = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    pairs = store.write("pairs", candidates(store, ones))
-    groups = _settle(store, docs, pairs, partial(_confirm, shingle_words=shingle_words, percent=percent))
+    ones = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature")
+    confirm = partial(_confirm, shingle_words=shingle_words, percent=percent)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    pairs = candidates(store, ones.withColumn("component", F.col("doc_id")), "forest", REACH)
+    links, groups = _settle(store, texts, pairs, None, confirm, "first")
+    # In a crowded region a document's few true partners can hide behind closer
+    # neighbours, so it is searched further for documents of other components.
+    crowded = _ends(pairs).groupBy("doc_id").count().where(F.col("count") >= CROWDED).select("doc_id")
+    crowd = ones.join(crowded, "doc_id", "left_semi").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
+        .withColumn("component", F.coalesce("component", "doc_id"))
+    _, groups = _settle(store, texts, candidates(store, crowd, "crowd", FAR_REACH), links, confirm, "second")
     return signed.join(classes.select(*digest, "first_id"), digest, "left") \
         .join(groups.select(F.col("id").alias("first_id"), "component"), "first_id", "left") \
         .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id")) \
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def _settle(store: Store, docs: DataFrame, pairs: DataFrame, confirm) -> DataFrame:
-    """Components (id, component) of the pairs that hold on the full sets.
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+
+
+def _settle(store: Store, docs: DataFrame, pairs: DataFrame, links: DataFrame | None, confirm, name: str) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) known so far and those of ``pairs`` that hold on the full sets, and
+    their components (id, component).
 
-    Best candidates come first; later rounds leave out pairs that are connected.
+    Best candidates come first; the last round leaves out pairs that are connected.
     """
-    texts = store.write("texts", docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
-        pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi"))
+    texts = store.write(f"{name}/texts", among(docs, _ends(pairs).distinct()))
     side = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
-    rest, links, groups = pairs, None, None
+    rest = pairs
     for k, most in enumerate(PARTNERS):
         now = rest
         if most:
             nth = lambda x: F.row_number().over(Window.partitionBy(x).orderBy(F.desc("score"), "a", "b"))
             now = rest.withColumn("nth", F.least(nth("a"), nth("b"))).where(F.col("nth") <= most)
-        checked = store.write(f"checked{k}", now.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+        checked = store.write(f"{name}/checked{k}", now.select("a", "b").join(side("a"), "a").join(side("b"), "b")
                               .select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long, linked boolean"))
         found = checked.where("linked").select("a", "b")
         links = found if links is None else links.unionByName(found)
-        groups = components(store, links, f"groups{k}")
+        groups = components(store, links, f"{name}/groups{k}")
         if most:
             of = lambda x: groups.select(F.col("id").alias(x), F.col("component").alias(f"group_{x}"))
-            rest = store.write(f"rest{k}", rest.join(checked.select("a", "b"), ["a", "b"], "left_anti")
+            rest = store.write(f"{name}/rest", rest.join(checked.select("a", "b"), ["a", "b"], "left_anti")
                                .join(of("a"), "a", "left").join(of("b"), "b", "left")
                                .where("coalesce(group_a, a) <> coalesce(group_b, b)").select("a", "b", "score"))
-    return groups
+    return links, groups
 
 
 def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
