@@ -2,8 +2,8 @@
 
 A token is predicted from the one before it by its Good-Turing discounted pair
 count, or, for a pair not seen in training, by the discounted single count times
-a backoff weight that makes each context's probabilities sum to exactly 1. Pair
-counts too large for Good-Turing lose half a count, so that a context with frequent
+a backoff weight that makes each context's probabilities sum to exactly 1. Counts
+too large for Good-Turing lose half a count, so that a context with frequent
 followers only still leaves room for others. Words
 never seen in training share one class with the mass that discounting freed. A
 text begins after an end token.
@@ -141,9 +141,9 @@ def discounts(of_count: np.ndarray) -> np.ndarray:
     return np.concatenate([[0.0], np.where(good, factors, (r - 0.5) / r)])
 
 
-def _discounted(counts: np.ndarray, factors: np.ndarray, large: float = 0.0) -> np.ndarray:
-    """Counts times their factors; those beyond DISCOUNTED lose ``large``."""
-    return np.where(counts <= DISCOUNTED, counts * factors[np.minimum(counts, DISCOUNTED)], counts - large)
+def _discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Counts times their factors; those beyond DISCOUNTED lose half a count."""
+    return np.where(counts <= DISCOUNTED, counts * factors[np.minimum(counts, DISCOUNTED)], counts - 0.5)
 
 
 def _predict(batches: Iterator[pa.RecordBatch], buckets: int, single: np.ndarray, double: np.ndarray,
@@ -167,7 +167,7 @@ def _predict(batches: Iterator[pa.RecordBatch], buckets: int, single: np.ndarray
             (of_word, _), (of_pair, owned) = seen
             singly = np.where(of_word > 0, _discounted(of_word, single) / max(total, 1), unknown)
             known = of_pair > 0
-            paired = np.where(known, _discounted(of_pair, double, large=0.5) / np.maximum(of_word[chunk.contexts], 1), 1.0)
+            paired = np.where(known, _discounted(of_pair, double) / np.maximum(of_word[chunk.contexts], 1), 1.0)
             log_pair = np.log10(np.where(known, paired, singly[chunk.followers]))
             starts = np.cumsum(chunk.sizes) - chunk.sizes
             base = np.log10((of_word + 1.0) / (total + vocabulary + 1.0))
@@ -234,9 +234,9 @@ def score_texts(docs: DataFrame, trains) -> DataFrame:
         of[kind] = of[kind] + _unpack(bytes(answer), np.int64)
     single, double = discounts(of[1][: DISCOUNTED + 1]), discounts(of[2][: DISCOUNTED + 1])
     vocabulary, total = int(of[1][-2]), int(of[1][-1])
-    freed = (of[1][:DISCOUNTED] * np.arange(1, DISCOUNTED + 1) * (1 - single[1:])).sum()
+    freed = (of[1][:DISCOUNTED] * np.arange(1, DISCOUNTED + 1) * (1 - single[1:])).sum() + (vocabulary - of[1][:DISCOUNTED].sum()) / 2
     predict = partial(_predict, buckets=buckets, single=single, double=double, total=total, vocabulary=vocabulary,
-                      unknown=float(freed / total) if total and freed else 1.0 / (total + 1))
+                      unknown=float(freed / total) if total else 1.0)
     answers = tables.where("chunk is not null").groupBy("chunk").agg(F.collect_list(F.struct("kind", "bucket", "answer")).alias("answers"))
     parts = store.write("parts", chunks.join(answers, "chunk").mapInArrow(
         predict, "part int, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, sums binary"))

@@ -50,7 +50,9 @@ def samples(tables: int, bits: int) -> np.ndarray:
 def layout(vectors: int, limit: float) -> tuple[int, int]:
     """Tables, and bits in each: buckets of some 50 unrelated vectors."""
     bits = min(48, max(8, round(math.log2(max(vectors, 2) / 50))))
-    agree = (1 - math.acos(limit) / math.pi) ** bits
+    differ = math.acos(limit) / math.pi
+    differ += 2 * math.sqrt(differ * (1 - differ) / BITS)  # all tables draw on the same signs
+    agree = (1 - differ) ** bits
     return math.ceil(math.log(MISSED) / math.log(1 - agree)), bits
 
 
