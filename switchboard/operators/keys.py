@@ -73,10 +73,11 @@ def clashing_ids(batch: DataFrame, existing: DataFrame, key: str = "interaction_
 
 
 def dup_guard(batch: DataFrame, existing: DataFrame | None, mode: str = "fail",
-              key: str = "interaction_id", sample: int = 20) -> DataFrame:
+              key: str = "interaction_id", refusals: str | None = None) -> DataFrame:
     """Protect a fact table from loading the same interaction twice.
 
-    ``fail``: raise ``LoadRefused`` naming up to ``sample`` clashing ids.
+    ``fail``: raise ``LoadRefused`` when any id clashes. All clashing ids are
+    written to a new Parquet table at ``refusals``, which the error names.
     ``skip``: leave out rows whose id is already loaded (anti join), which
     makes a restarted load idempotent.
     """
@@ -84,8 +85,11 @@ def dup_guard(batch: DataFrame, existing: DataFrame | None, mode: str = "fail",
         return batch
     if mode == "skip":
         return batch.join(existing.select(key).distinct(), key, "left_anti")
-    clash = clashing_ids(batch, existing, key).limit(sample).collect()
-    if clash:
-        ids = ", ".join(str(r[key]) for r in clash)
-        raise LoadRefused(f"interaction ids already loaded: {ids}")
+    clashes = clashing_ids(batch, existing, key)
+    if refusals:
+        clashes.write.parquet(refusals)
+        clashes = batch.sparkSession.read.parquet(refusals)
+    count = clashes.count()
+    if count:
+        raise LoadRefused(f"{count} interaction ids already loaded" + (f", listed in {refusals}" if refusals else ""))
     return batch

@@ -102,7 +102,7 @@ def assign_keys(versions: DataFrame, spec: DimensionSpec, base: Column) -> DataF
     wd = Window.orderBy("modified_at", "file_path").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(wd), F.lit(0))).drop("_n")
     wk = Window.partitionBy("modified_at", "file_path").orderBy(spec.natural_key)
-    keyed = (versions.join(F.broadcast(offsets), ["modified_at", "file_path"])
+    keyed = (versions.join(offsets, ["modified_at", "file_path"])
              .withColumn(spec.surrogate_key,
                          (base + F.col("_off") + F.row_number().over(wk)).cast("bigint")))
     return keyed.select(*[_typed(spec, c) for c in spec.table_columns])

@@ -44,9 +44,11 @@ def call_dedup_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per call: latest landing time, survivor status, copies and distinct versions."""
     calls = read_calls(spark, tables_dir)
     survivors = latest_per_call(calls).select("request_id", "landed_at", "process_status")
-    counts = (calls.groupBy("request_id")
-              .agg(F.count(F.lit(1)).alias("rows"),
-                   F.count_distinct(canonical_row(calls)).alias("versions")))
+    # A digest of each document goes through the shuffle instead of its transcripts.
+    text = F.to_json(canonical_row(calls), {"ignoreNullFields": "false",
+                                            "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    counts = (calls.select("request_id", F.sha2(text, 256).alias("version")).groupBy("request_id")
+              .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("version").alias("versions")))
     return (survivors.join(counts, "request_id", "inner")
             .select("request_id", "landed_at", "process_status", "rows", "versions"))
 

@@ -10,6 +10,8 @@ restarted load appends only what is missing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,7 +136,7 @@ def load_fact(store: Store, fact: str, batch: DataFrame, dims: dict[str, DataFra
         raise LoadRefused(f"{fact} load refused: batch matches no row of {names}")
     rows = build_fact(batch, fact, dims)
     existing = store.read(table) if store.exists(table) else None
-    rows = dup_guard(rows, existing, mode=mode)
+    rows = dup_guard(rows, existing, mode=mode, refusals=store.path(f"refused/{table}_{uuid.uuid4().hex}"))
     return store.append(table, rows)
 
 
@@ -217,14 +219,24 @@ GUARD_CUTOFF = "2024-07-01 00:00:00"
 
 
 def fact_duplicate_guard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Interaction ids of the incoming batch already in the fact table."""
+    """Interaction ids of the incoming batch already in the fact table.
+
+    The guard takes in the whole batch or nothing; the report has the ids for
+    which it refused the batch, and no row if it did not.
+    """
+    store = Store.for_job(spark, "duplicate_guard")
     calls = P.completed(P.read_calls(spark, tables_dir)).filter(F.col("request_id").isNotNull())
     existing = (calls.filter(F.col("landed_at") < F.to_timestamp(F.lit(GUARD_CUTOFF)))
                 .groupBy(F.col("request_id").alias("interaction_id"))
                 .agg(F.min("landed_at").alias("first_landed")))
     incoming = (calls.groupBy(F.col("request_id").alias("interaction_id"))
                 .agg(F.count(F.lit(1)).alias("incoming_rows")))
-    return existing.join(incoming, "interaction_id", "inner").select(
+    refused = store.path("refused")
+    try:
+        dup_guard(incoming, existing, refusals=refused)
+    except LoadRefused:
+        pass  # the refusal table says for which ids
+    return spark.read.parquet(refused).join(existing, "interaction_id").join(incoming, "interaction_id").select(
         "interaction_id", "first_landed", "incoming_rows")
 
 

@@ -351,7 +351,7 @@ def agent_work_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = (calls.select(F.col("agent_id_id").alias("agent_id"), "request_id", t.alias("t"),
                          d.alias("d"))
             .filter(F.col("agent_id").isNotNull() & F.col("t").isNotNull())
-            .withColumn("end", F.timestamp_micros(F.unix_micros("t") + (F.col("d") * 1e6).cast("bigint"))))
+            .withColumn("end", F.timestamp_micros(F.unix_micros("t") + F.round(F.col("d") * 1e6).cast("bigint"))))
     w = Window.partitionBy("agent_id").orderBy("t", "request_id")
     prev_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     starts = rows.withColumn(

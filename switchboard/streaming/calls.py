@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from switchboard.functions import calls as C
+from switchboard.store import Store
 
 # Documents landing more than this long after the call are not counted.
 LATE_LIMIT = "INTERVAL 48 HOURS"
-# Event-time watermark of the stateful steps: the lateness limit plus room
-# for documents whose call time is ahead of their landing time.
-WATERMARK = "9 days"
 
 
 def _batch_dir(sink: str, batch_id: int) -> str:
@@ -30,31 +28,47 @@ def hourly_volume(spark: SparkSession, source: str, schema: T.StructType, checkp
     """Completed calls per organisation and call-time hour, from a file stream.
 
     A document counts when its call time parses and it landed at most 48
-    hours after the call; each request id counts once (deduplicated in the
-    stream state). Every micro-batch writes the windows it updated with
-    their running counts; the final table keeps each window's latest count.
+    hours after the call; each request id counts once, at its earliest counting
+    document. Files may come in any order: no watermark drops a document, only
+    its own lateness does. Micro-batches keep a slim row per counting document;
+    when the stream has taken all files, windows that are new or have changed
+    are appended to the windows table, whose latest row per window is returned.
     """
     docs = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(source))
-    counted = (docs.filter(F.col("process_status") == C.COMPLETED)
-               .withColumn("call_time", C.call_time("original_date"))
-               .filter(F.col("call_time").isNotNull()
-                       & (F.col("landed_at") <= F.col("call_time") + F.expr(LATE_LIMIT)))
-               .withWatermark("call_time", WATERMARK)
-               .dropDuplicates(["request_id", "call_time"])
-               .groupBy(F.col("organisation_id_id").alias("organisation_id"),
-                        F.window("call_time", "1 hour").alias("w"))
-               .count())
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("organisation_id", F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"), F.col("count").alias("calls"))
-         .write.mode("overwrite").parquet(_batch_dir(sink, batch_id)))
-
-    query = (counted.writeStream.outputMode("update").foreachBatch(upsert)
+    counting = (docs.filter(F.col("process_status") == C.COMPLETED)
+                .withColumn("call_time", C.call_time("original_date"))
+                .filter(F.col("call_time").isNotNull()
+                        & (F.col("landed_at") <= F.col("call_time") + F.expr(LATE_LIMIT)))
+                .select("request_id", "landed_at", "call_time",
+                        F.col("organisation_id_id").alias("organisation_id")))
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        _earliest(batch).write.mode("overwrite").parquet(_batch_dir(f"{sink}/documents", batch_id))
+
+    query = (counting.writeStream.foreachBatch(keep)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return latest_rows(spark, sink, ["organisation_id", "window_start"])
+
+    w = F.window("call_time", "1 hour")
+    counts = (_earliest(spark.read.parquet(f"{sink}/documents")).groupBy("organisation_id", w.alias("w"))
+              .agg(F.count(F.lit(1)).alias("calls"))
+              .select("organisation_id", F.col("w.start").alias("window_start"),
+                      F.col("w.end").alias("window_end"), "calls"))
+    run = 0
+    if Store(spark, sink).exists("windows"):
+        run = spark.read.parquet(f"{sink}/windows").agg(F.max("batch_id")).first()[0] + 1
+        known = latest_rows(spark, f"{sink}/windows", ["organisation_id", "window_start"])
+        same = [counts[c].eqNullSafe(known[c]) for c in ("organisation_id", "window_start", "calls")]
+        counts = counts.join(known, same[0] & same[1] & same[2], "left_anti")
+    counts.write.parquet(_batch_dir(f"{sink}/windows", run))
+    return latest_rows(spark, f"{sink}/windows", ["organisation_id", "window_start"])
+
+
+def _earliest(docs: DataFrame) -> DataFrame:
+    """The earliest landed document of each request id."""
+    first = F.min(F.struct("landed_at", "call_time", "organisation_id")).alias("first")
+    return docs.groupBy("request_id").agg(first).select("request_id", "first.*")
 
 
 def latest_rows(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
@@ -85,10 +99,9 @@ def agent_sentiment_totals(spark: SparkSession, source: str, schema: T.StructTyp
         w = Window.partitionBy("request_id").orderBy(F.col("landed_at").desc())
         newest = batch.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
         versions = f"{sink}/versions"
-        try:
+        seen = None
+        if Store(spark, sink).exists("versions"):
             seen = spark.read.parquet(versions).filter(F.col("batch_id") < batch_id)
-        except Exception:  # no earlier batch has written versions yet
-            seen = None
         if seen is not None:
             wp = Window.partitionBy("request_id").orderBy(F.col("landed_at").desc())
             current = (seen.join(newest.select("request_id"), "request_id", "left_semi")
@@ -106,7 +119,7 @@ def agent_sentiment_totals(spark: SparkSession, source: str, schema: T.StructTyp
             return df.filter(F.col("agent_id").isNotNull()).select(
                 "agent_id", F.lit(sign).alias("calls"),
                 (F.col("label").isNotNull().cast("int") * sign).alias("labelled"),
-                ((F.col("label") == "NEGATIVE").cast("int") * sign).alias("negative"),
+                (F.when(F.col("label") == "NEGATIVE", sign).otherwise(0)).alias("negative"),
                 (F.coalesce(F.col("score"), F.lit(0.0)) * sign).alias("score_sum"))
 
         deltas = contrib(winners, 1)
