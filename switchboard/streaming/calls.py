@@ -61,7 +61,8 @@ def hourly_volume(spark: SparkSession, source: str, schema: T.StructType, checkp
         known = latest_rows(spark, f"{sink}/windows", ["organisation_id", "window_start"])
         same = [counts[c].eqNullSafe(known[c]) for c in ("organisation_id", "window_start", "calls")]
         counts = counts.join(known, same[0] & same[1] & same[2], "left_anti")
-    counts.write.parquet(_batch_dir(f"{sink}/windows", run))
+    if not run or not counts.isEmpty():
+        counts.write.parquet(_batch_dir(f"{sink}/windows", run))
     return latest_rows(spark, f"{sink}/windows", ["organisation_id", "window_start"])
 
 
