@@ -4,8 +4,9 @@ A signature is cut into several keys, each of which sorts all documents in an
 order of its own (a tree of the forest). In every order a document meets the
 neighbours with which its key has the longest common prefix, so the depth at
 which two texts count as alike adapts to how crowded that region is: no bucket
-is ever gathered whole, whatever its size. Candidates are confirmed by exact
-Jaccard similarity of the full shingle sets. Pairs whose documents are already
+is ever gathered whole, whatever its size. Neighbours whose sketches (one bit of
+each MinHash) rule out the wanted similarity are left out; the others are confirmed
+by exact Jaccard similarity of the full shingle sets. Pairs whose documents are already
 connected need no further confirmation, which keeps the work linear in large
 groups of copies.
 
@@ -32,6 +33,7 @@ from switchboard.store import Store
 
 HASHES = 128  # of which each document keeps 16 bits apiece
 TREES, DEPTH = 16, 16  # keys of DEPTH hashes, begun at every eighth one
+SKETCH = HASHES // 16  # 16-bit words of a sketch
 LEAST_PREFIX = 3  # a pair at similarity 0.8 shares so much in some order but for 1 in 100,000
 REACH, FAR_REACH = 2, 10  # neighbours looked at on either side, at first and in crowded regions
 CROWDED = 4  # partners from which a document's region counts as crowded
@@ -43,10 +45,10 @@ _TERM = _random.integers(1, 2**63, HASHES, dtype=np.uint64)
 
 
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, n_shingles, set_a, set_b, signature); the two digests name the set."""
+    """(doc_id, n_shingles, set_a, set_b, signature, sketch); the two digests name the set."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         partial(_sign, shingle_words=shingle_words),
-        "doc_id long, n_shingles long, set_a long, set_b long, signature binary")
+        "doc_id long, n_shingles long, set_a long, set_b long, signature binary, sketch binary")
 
 
 def _sign(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
@@ -67,16 +69,28 @@ def _sign(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.
                     signature[full, k] = np.minimum.reduceat(drawn, starts) & 0xFFFF
             yield pa.RecordBatch.from_arrays(
                 [ids.slice(block.first, len(sets)), pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digests),
-                 pa.array([s.tobytes() for s in signature], pa.binary())],
-                ["doc_id", "n_shingles", "set_a", "set_b", "signature"])
+                 pa.array([s.tobytes() for s in signature], pa.binary()),
+                 pa.array([s.tobytes() for s in np.packbits((signature & 1).astype(bool), axis=1)], pa.binary())],
+                ["doc_id", "n_shingles", "set_a", "set_b", "signature", "sketch"])
 
 
-_PAIRS = "a long, b long, prefix int, tree int, key binary, component long"
+def most_unlike(percent: int) -> int:
+    """Bits in which sketches differ at most, for texts of that similarity.
+
+    Six standard deviations above the mean: about one pair in a million differs more.
+    """
+    chance = (1 - percent / 100) / 2
+    return int(HASHES * chance + 6 * (HASHES * chance * (1 - chance)) ** 0.5)
+
+
+_PAIRS = "a long, b long, score int, tree int, key binary, component long"
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], reach: int, borders: bool) -> Iterator[pa.RecordBatch]:
+def _neighbours(batches: Iterator[pa.RecordBatch], reach: int, unlike: int, borders: bool) -> Iterator[pa.RecordBatch]:
     """Pairs of near rows, of different components, of sorted (tree, key, doc_id, component) rows.
 
+    A key ends with the document's sketch; pairs whose sketches differ in more than
+    ``unlike`` bits are left out.
     borders: also return the rows at either end of the partition (b is null),
     as some of their neighbours are in another one.
     """
@@ -84,11 +98,11 @@ def _neighbours(batches: Iterator[pa.RecordBatch], reach: int, borders: bool) ->
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u2").reshape(-1, DEPTH)
+        keys = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u2").reshape(-1, DEPTH + SKETCH)
         rows = np.column_stack([batch.column(0).to_numpy().astype(np.int64), batch.column(2).to_numpy(), batch.column(3).to_numpy(), keys.astype(np.int64)])
         if first is None:
             first, kept = rows[:reach], rows[:0]
-        yield _pairs_of(np.concatenate([kept, rows]), reach)
+        yield _pairs_of(np.concatenate([kept, rows]), reach, unlike)
         kept = np.concatenate([kept, rows])[-reach:]
     if borders and first is not None:
         ends = np.unique(np.concatenate([first, kept]), axis=0)
@@ -96,35 +110,38 @@ def _neighbours(batches: Iterator[pa.RecordBatch], reach: int, borders: bool) ->
         yield pa.RecordBatch.from_arrays(
             [pa.array(ends[:, 1]), none.cast(pa.int64()), none.cast(pa.int32()), pa.array(ends[:, 0].astype(np.int32)),
              pa.array([r.tobytes() for r in ends[:, 3:].astype(">u2")], pa.binary()), pa.array(ends[:, 2])],
-            ["a", "b", "prefix", "tree", "key", "component"])
+            ["a", "b", "score", "tree", "key", "component"])
 
 
-def _pairs_of(rows: np.ndarray, reach: int) -> pa.RecordBatch:
+def _pairs_of(rows: np.ndarray, reach: int, unlike: int) -> pa.RecordBatch:
     at = np.arange(len(rows))
     lo, hi = (np.concatenate(x) for x in zip(*((at[:-d], at[d:]) for d in range(1, reach + 1))))
     lo, hi = lo[rows[lo, 0] == rows[hi, 0]], hi[rows[lo, 0] == rows[hi, 0]]
-    prefix = np.cumprod(rows[lo, 3:] == rows[hi, 3:], axis=1).sum(1)
-    good = (prefix >= LEAST_PREFIX) & (rows[lo, 2] != rows[hi, 2])
+    good = (rows[lo, 3 : 3 + LEAST_PREFIX] == rows[hi, 3 : 3 + LEAST_PREFIX]).all(1) & (rows[lo, 2] != rows[hi, 2])
+    lo, hi = lo[good], hi[good]
+    differ = np.bitwise_count(rows[lo, 3 + DEPTH :] ^ rows[hi, 3 + DEPTH :]).sum(1, dtype=np.int32)
+    good = differ <= unlike
     a, b = rows[lo[good], 1], rows[hi[good], 1]
     none = pa.nulls(len(a))
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(prefix[good].astype(np.int32)),
-         none.cast(pa.int32()), none.cast(pa.binary()), none.cast(pa.int64())], ["a", "b", "prefix", "tree", "key", "component"])
+        [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(HASHES - differ[good]),
+         none.cast(pa.int32()), none.cast(pa.binary()), none.cast(pa.int64())], ["a", "b", "score", "tree", "key", "component"])
 
 
-def candidates(store: Store, signed: DataFrame, name: str, reach: int) -> DataFrame:
-    """Pairs (a < b, score) of (doc_id, component, signature) rows that are neighbours in
+def candidates(store: Store, signed: DataFrame, name: str, reach: int, unlike: int) -> DataFrame:
+    """Pairs (a < b, score) of (doc_id, component, signature, sketch) rows that are neighbours in
     some order of the forest and in different components."""
-    rows = signed.select("doc_id", "component", F.expr(f"concat(signature, substring(signature, 1, {2 * DEPTH}))").alias("hashes"),
+    rows = signed.select("doc_id", "component", "sketch", F.expr(f"concat(signature, substring(signature, 1, {2 * DEPTH}))").alias("hashes"),
                          F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")) \
-        .select("tree", F.expr(f"substring(hashes, 1 + tree * {2 * HASHES // TREES}, {2 * DEPTH})").alias("key"), "doc_id", "component")
-    order = ["tree", "key", "doc_id"]
+        .select("tree", F.expr(f"concat(substring(hashes, 1 + tree * {2 * HASHES // TREES}, {2 * DEPTH}), sketch)").alias("key"), "doc_id", "component")
+    # Not by sketches: among equal keys the likest texts would hide the others.
+    order = ["tree", F.substring("key", 1, 2 * DEPTH), "doc_id"]
     near = store.write(f"{name}/neighbours", rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                       .mapInArrow(partial(_neighbours, reach=reach, borders=True), _PAIRS))
+                       .mapInArrow(partial(_neighbours, reach=reach, unlike=unlike, borders=True), _PAIRS))
     # A few rows for each partition, however large the partitions are.
     borders = near.where("b is null").select("tree", "key", F.col("a").alias("doc_id"), "component") \
-        .coalesce(1).sortWithinPartitions(*order).mapInArrow(partial(_neighbours, reach=reach, borders=False), _PAIRS)
-    return store.write(f"{name}/pairs", near.where("b is not null").unionByName(borders).groupBy("a", "b").agg(F.sum("prefix").alias("score")))
+        .coalesce(1).sortWithinPartitions(*order).mapInArrow(partial(_neighbours, reach=reach, unlike=unlike, borders=False), _PAIRS)
+    return store.write(f"{name}/pairs", near.where("b is not null").unionByName(borders).groupBy("a", "b").agg(F.max("score").alias("score")))
 
 
 def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -162,17 +179,17 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     digest = ["set_a", "set_b", "n_shingles"]
     classes = store.write("classes", signed.where("n_shingles > 0").groupBy(*digest)
                           .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
-    ones = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature")
+    ones = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature", "sketch")
     confirm = partial(_confirm, shingle_words=shingle_words, percent=percent)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    pairs = candidates(store, ones.withColumn("component", F.col("doc_id")), "forest", REACH)
+    pairs = candidates(store, ones.withColumn("component", F.col("doc_id")), "forest", REACH, most_unlike(percent))
     links, groups = _settle(store, texts, pairs, None, confirm, "first")
     # In a crowded region a document's few true partners can hide behind closer
     # neighbours, so it is searched further for documents of other components.
     crowded = _ends(pairs).groupBy("doc_id").count().where(F.col("count") >= CROWDED).select("doc_id")
     crowd = ones.join(crowded, "doc_id", "left_semi").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
         .withColumn("component", F.coalesce("component", "doc_id"))
-    _, groups = _settle(store, texts, candidates(store, crowd, "crowd", FAR_REACH), links, confirm, "second")
+    _, groups = _settle(store, texts, candidates(store, crowd, "crowd", FAR_REACH, most_unlike(percent)), links, confirm, "second")
     return signed.join(classes.select(*digest, "first_id"), digest, "left") \
         .join(groups.select(F.col("id").alias("first_id"), "component"), "first_id", "left") \
         .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id")) \
