@@ -62,6 +62,19 @@ def test_near_copies_match_all_pairs(spark):
     assert [(got[i].n_shingles, got[i].component_id, got[i].kept) for i in range(len(texts))] == [(len(s), r, r == i) for i, (s, r) in enumerate(zip(sets, root))]
 
 
+def test_near_copies_are_found_among_many_texts_of_one_template(spark):
+    # Any two texts are alike at about 0.73, those of a pair at about 0.82.
+    draw = random.Random(8)
+    template, texts = [f"w{i}" for i in range(601)], []
+    for i in range(0, 1600, 2):
+        places = draw.sample(range(0, 600, 2), 39)
+        for k, own in enumerate((places[9:24], places[24:])):
+            new = {p: f"new{i}-{p}" for p in places[:9]} | {p: f"new{i + k}-{p}" for p in own}
+            texts.append(" ".join(new.get(p, w) for p, w in enumerate(template)))
+    got = {r.doc_id: r.component_id for r in near_copies.near_copies(table(spark, texts), shingle_words=2).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_common_lines_stay_in_the_largest_document_only(spark):
     common = "This line is made up and stands in every one of many texts"
     texts = [f"a{i}\n {common.upper() if i % 2 else common}\t\nend\n" for i in range(6)] + [None, "", common[:30]]
