@@ -1,7 +1,8 @@
 """Main text of web pages by two-pass block rules.
 
 First pass: each block of a page is content or boilerplate by its share of stop
-words, its length and its share of linked text; containers that say what they
+words, its length and its share of linked text (by the last two only, if the page is
+in a language without a list of stop words); containers that say what they
 hold (a menu, an advert, an article) decide for the blocks inside them. Short
 blocks that none of this settles stay open. Second pass: an open block takes the
 label of the nearest decided block, content if two are equally near.
@@ -33,6 +34,7 @@ al como con de del el en es esta la las lo los más no para pero por que se son
 LONG = 140  # characters from which a block can be settled by its words alone
 SHORT = 30
 STOPS_HIGH, STOPS_LOW = 0.30, 0.15
+STOPS_KNOWN = 0.20  # share in the unlinked text of a page from which its language has a list
 LINKS_HIGH = 0.4
 
 _MARKUP = re.compile(
@@ -116,24 +118,46 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
-def _first_pass(block: Block) -> bool | None:
+def _stops(text: str) -> tuple[int, int]:
+    """Stop words and words of a text."""
+    tokens = text.lower().split()
+    return sum(t.strip(".,;:!?\"'()") in STOP_WORDS for t in tokens), len(tokens)
+
+
+def _size(text: str) -> int:
+    """Characters, those of scripts that write a syllable or word in one (from U+2E80) as three."""
+    return len(text) if text.isascii() else len(text) + 2 * sum(c >= "\u2e80" for c in text)
+
+
+def _first_pass(block: Block, known: bool) -> bool | None:
+    """known: the page's language has a list of stop words."""
     if block.inside is not None:
         return block.inside
     if block.linked > LINKS_HIGH * len(block.text):
         return False
-    if len(block.text) < SHORT:
+    size = _size(block.text)
+    if size < SHORT:
         return None
-    tokens = block.text.lower().split()
-    stops = sum(t.strip(".,;:!?\"'()") in STOP_WORDS for t in tokens) / len(tokens)
-    if len(block.text) >= LONG:
+    if not known:
+        return True if size >= LONG else None
+    found, tokens = _stops(block.text)
+    stops = found / tokens
+    if size >= LONG:
         return True if stops >= STOPS_HIGH else None if stops >= STOPS_LOW else False
     return None if stops >= STOPS_LOW else False
 
 
+def _known(every: list[Block]) -> bool:
+    """Whether stop words are frequent in the running text of a page."""
+    counts = [_stops(b.text) for b in every if b.linked <= LINKS_HIGH * len(b.text) and _size(b.text) >= SHORT]
+    return sum(found for found, _ in counts) >= STOPS_KNOWN * sum(tokens for _, tokens in counts)
+
+
 def main_text(page: str | None) -> str:
     """Content blocks of one page, joined by line feeds."""
     every = blocks(page or "")
-    first = [_first_pass(b) for b in every]
+    known = any(b.inside is None for b in every) and _known(every)
+    first = [_first_pass(b, known) for b in every]
     before, after = [(len(every) + 1, False)] * len(every), [(len(every) + 1, False)] * len(every)
     for order, nearest in ((range(len(every)), before), (range(len(every) - 1, -1, -1), after)):
         distance, label = len(every) + 1, False

@@ -219,6 +219,15 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert pages.main_text(None) == pages.main_text("") == pages.main_text("<p> </p>") == ""
 
 
+@pytest.mark.parametrize("long", [
+    "Кошка и собака живут в доме у реки, а по утрам они вместе ходят к старому мосту. " * 3,
+    "Kot i pies mieszkają w domu nad rzeką, a rano chodzą razem do starego mostu. " * 3,
+    "猫和狗住在河边的房子里,每天早上它们一起走到那座古老的桥边,看着船只慢慢驶过。" * 3])
+def test_main_text_in_languages_without_stop_words(long):
+    page = f"<div><a href=1>{long[:20]}</a> <a href=2>{long[20:40]}</a></div><div><p>{long}</p><p>{long[:35]}</p><p>{long}</p></div><div><a href=3>{long}</a></div>"
+    assert pages.main_text(page).split("\n") == [long.strip(), long[:35].strip(), long.strip()]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs, items = table(spark, []), spark.createDataFrame([], "item_id long, text string")
     none = [near_copies.near_copies(docs), lines.drop_common_lines(docs), leaks.leaks(docs, items), passages.drop_repeats(docs), backoff.score_texts(docs, docs.doc_id > 0),
