@@ -7,6 +7,10 @@ hold (a menu, an advert, an article) decide for the blocks inside them. Short
 blocks that none of this settles stay open. Second pass: an open block takes the
 label of the nearest decided block, content if two are equally near.
 
+An article in a container that only its class or id marks as boilerplate is content
+all the same, unless the page has an article elsewhere: the container is then a
+wrapper of the whole page, not a list of teasers or comments.
+
 A null page or one without text gives an empty text. Every other column of the
 input is left out of the result but ``page_id`` and ``url``.
 """
@@ -47,11 +51,19 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
 _CONTAINERS = frozenset("article aside details dialog div footer form header main menu nav ol section table ul".split())
 _BOILERPLATE = frozenset("aside dialog footer form menu nav".split())
 _CONTENT = frozenset(["article", "main"])
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 # Words of a class, id or role that name what a container holds.
 _NAMED = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|"
+    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|"
     r"masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])",
     re.I)
+# Words with which a name tells what is beside or missing (no-sidebar, with-comments).
+_BESIDE = re.compile(r"(?<![a-z])(?:no|not|non|with|without|has|have|hide|hidden|layout|enabled|disabled)(?![a-z])", re.I)
+
+
+def _named(attributes: str) -> bool:
+    """Whether a class, id or role names boilerplate."""
+    return any(_NAMED.search(name) and not _BESIDE.search(name) for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split())
 
 
 @dataclass
@@ -59,6 +71,7 @@ class Block:
     text: str
     linked: int  # characters of it inside links
     inside: bool | None  # what the container says: content, boilerplate or nothing
+    reopened: bool  # content in a container whose name says boilerplate
 
 
 def blocks(page: str) -> list[Block]:
@@ -66,13 +79,13 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     text: list[str] = []
     linked: list[str] = []
-    open_tags: list[tuple[str, bool | None]] = []
+    open_tags: list[tuple[str, bool | None, bool, bool]] = [("", None, False, False)]  # tag, inside, boilerplate by name only, reopened
     in_link, at = False, 0
 
     def close() -> None:
         whole = " ".join(html.unescape("".join(text)).split())
         if whole:
-            found.append(Block(whole, len(" ".join(html.unescape("".join(linked)).split())), open_tags[-1][1] if open_tags else None))
+            found.append(Block(whole, len(" ".join(html.unescape("".join(linked)).split())), open_tags[-1][1], open_tags[-1][3]))
         text.clear()
         linked.clear()
 
@@ -99,22 +112,27 @@ def blocks(page: str) -> list[Block]:
         if tag not in _CONTAINERS:
             continue
         if m[2]:
-            for i in range(len(open_tags) - 1, -1, -1):
+            for i in range(len(open_tags) - 1, 0, -1):
                 if open_tags[i][0] == tag:
                     del open_tags[i:]
                     break
         elif not m[4].endswith("/"):
-            around = open_tags[-1][1] if open_tags else None
-            if tag in _CONTENT and not _NAMED.search(m[4]):
-                says = around is not False
-            elif tag in _BOILERPLATE or _NAMED.search(m[4]) or tag == "header" and around is not True:
-                says = False
-            else:
-                says = around
-            open_tags.append((tag, says))
+            _, says, by_name, reopened = open_tags[-1]
+            named = _named(m[4])
+            if tag in _CONTENT and not named:
+                reopened |= by_name
+                says, by_name = says is not False or by_name, False
+            elif tag in _BOILERPLATE or tag == "header" and says is not True:
+                says, by_name = False, False
+            elif named:
+                says, by_name = False, says is not False or by_name
+            open_tags.append((tag, says, by_name, reopened))
     if at < len(page):
         add(page[at:])
     close()
+    if any(b.inside and not b.reopened for b in found):
+        for b in found:
+            b.inside = b.inside if not b.reopened else False
     return found
 
 

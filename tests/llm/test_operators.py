@@ -219,6 +219,16 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert pages.main_text(None) == pages.main_text("") == pages.main_text("<p> </p>") == ""
 
 
+def test_main_text_inside_wrappers_named_after_their_surroundings():
+    long = "The cat and the dog are in the house with a hat that is on it. " * 4
+    article, aside = f"<article><p>{long}</p></article>", f"<div class='sidebar left'>{long}</div>"
+    for name in ("content no-sidebar", "with-comments", "page sidebar", "social"):
+        assert pages.main_text(f'<div class="{name}">{article}{aside}</div>') == long.strip()
+    assert pages.main_text(f'<div class="content no-sidebar"><p>{long}</p>{aside}</div>') == long.strip()
+    assert pages.main_text(f"{article}<div class=related-posts><article>{long}</article></div>") == long.strip()
+    assert pages.main_text(f"<footer><div class=social>{article}</div></footer>") == ""
+
+
 @pytest.mark.parametrize("long", [
     "Кошка и собака живут в доме у реки, а по утрам они вместе ходят к старому мосту. " * 3,
     "Kot i pies mieszkają w domu nad rzeką, a rano chodzą razem do starego mostu. " * 3,
