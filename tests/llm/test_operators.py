@@ -176,6 +176,14 @@ def test_passages_stay_where_they_stand_first(spark):
     assert kept.startswith(texts[1][:60]) and kept.endswith(texts[1][-200:]) and len(kept) < len(texts[1]) - 200
 
 
+def test_passages_of_51_words_without_marks_are_found(spark):
+    shared = [prose(51) for _ in range(400)]
+    texts = [f"{prose(30)} {s} {prose(30)}" for s in shared + shared]
+    got = {r.doc_id: r.text for r in passages.drop_repeats(table(spark, texts)).collect()}
+    assert set(got) == set(range(400, 800))
+    assert all(got[i].startswith(texts[i][:149]) and got[i].endswith(texts[i][-149:]) for i in got)
+
+
 def test_backoff_matches_a_plain_model(spark):
     texts = [prose(draw.randint(1, 200)) for _ in range(60)] + [None, "", "of of of of of of of of of of"]
     docs = table(spark, texts)
