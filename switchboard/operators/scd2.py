@@ -1,14 +1,16 @@
 """Change capture and type-2 history for dimensions.
 
-Two entry points share one rule set:
+Three entry points share one rule set:
 
 * ``replay_history`` builds a dimension from a whole sequence of drops in one
   set-based plan. Because a key's active version is always the one opened
   last, "does this drop change key k?" equals "do k's values differ from its
   previous appearance?", which is a ``lag`` over the key's appearances in drop
   order. No loop over drops, no driver-side state.
-* ``cdc_delta`` and ``scd2_apply`` apply one batch to an existing dimension
-  (reruns, streams, the nightly load).
+* ``replay_onto`` does the same for new drops on top of active rows, which
+  count as a drop before all others, so a load costs what is new.
+* ``cdc_delta`` and ``scd2_apply`` apply one batch of records to an existing
+  dimension.
 
 Comparison is null-safe on the typed columns (null equals null, ``100.0``
 equals ``100.00`` once both sides are decimals).
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 OPEN_END = dt.date(9999, 12, 31)
 SCD_COLUMNS = ("active_flag", "start_date", "end_date")
+RANGE = 100_000  # natural ids numbered by one task
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,12 @@ class DimensionSpec:
     def table_columns(self) -> list[str]:
         return [self.surrogate_key, *self.column_names, *SCD_COLUMNS]
 
+    @property
+    def schema(self) -> str:
+        """The dimension table's schema as DDL."""
+        columns = ", ".join(f"`{c}` {t}" for c, t in self.columns)
+        return f"{self.surrogate_key} bigint, {columns}, active_flag int, start_date date, end_date date"
+
 
 def _values(spec: DimensionSpec) -> Column:
     return F.struct(*[F.col(c) for c in spec.value_columns])
@@ -90,21 +99,47 @@ def replay_history(records: DataFrame, spec: DimensionSpec) -> DataFrame:
     return assign_keys(versions, spec, base=F.lit(0).cast("bigint"))
 
 
+def replay_onto(active: DataFrame, records: DataFrame, spec: DimensionSpec, max_key: int) -> DataFrame:
+    """Versions after applying new drops, in order, to a dimension's active rows.
+
+    ``records`` is as in ``replay_history``. The result holds every row of
+    ``active``, closed if its key has changed, and every version opened since;
+    new surrogate keys follow ``max_key``. Versions closed earlier aren't needed
+    and don't change. Replaying the drops in any number of calls gives the same
+    table as one call with all of them, as long as their order is kept.
+    """
+    key, sk = spec.natural_key, spec.surrogate_key
+    before = active.select(sk, *spec.column_names, F.col("start_date").alias("as_of"), F.lit(None).cast("timestamp").alias("modified_at"),
+                           F.lit("").alias("file_path"))
+    new = _last_line_per_key(records, spec, ["file_path"]).select(
+        F.lit(None).cast("bigint").alias(sk), *[F.col(c).cast(t).alias(c) for c, t in spec.columns], "as_of", "modified_at", "file_path")
+    wk = Window.partitionBy(key).orderBy(F.col("modified_at").asc_nulls_first(), "file_path")
+    opened = (before.unionByName(new).withColumn("_prev", F.lag(_values(spec)).over(wk)).withColumn("_first", F.row_number().over(wk) == 1)
+              .filter(F.col("_first") | ~_values(spec).eqNullSafe(F.col("_prev"))).drop("_prev", "_first"))
+    versions = (opened.withColumn("_next", F.lead("as_of").over(wk))
+                .withColumn("active_flag", F.when(F.col("_next").isNull(), 1).otherwise(0))
+                .withColumn("start_date", F.col("as_of")).withColumn("end_date", F.coalesce("_next", F.lit(OPEN_END))))
+    kept = versions.filter(F.col(sk).isNotNull()).select(*[_typed(spec, c) for c in spec.table_columns])
+    return kept.unionByName(assign_keys(versions.filter(F.col(sk).isNull()), spec, F.lit(max_key)))
+
+
 def assign_keys(versions: DataFrame, spec: DimensionSpec, base: Column) -> DataFrame:
     """Dense surrogate keys base+1, base+2, ... in (drop order, natural key) order.
 
-    Offsets come from a per-drop count (one row per drop, a small frame whose
-    running sum is a window over drops); inside a drop, keys are numbered by a
-    window partitioned by the drop. A drop is one landing file, so it is
-    already one task's input; no global single-partition sort of the rows.
+    A drop is numbered in ranges of RANGE natural ids, each a window partition of its
+    own, so a large batch is spread over tasks. A range's offset is the running sum of
+    the rows counted in those before it; only these counts pass through one task.
     """
-    counts = (versions.groupBy("modified_at", "file_path").agg(F.count(F.lit(1)).alias("_n")))
-    wd = Window.orderBy("modified_at", "file_path").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(wd), F.lit(0))).drop("_n")
-    wk = Window.partitionBy("modified_at", "file_path").orderBy(spec.natural_key)
-    keyed = (versions.join(offsets, ["modified_at", "file_path"])
+    numeric = dict(spec.columns)[spec.natural_key] in ("bigint", "int")
+    versions = versions.withColumn("_range", F.floor(F.col(spec.natural_key) / RANGE) if numeric else F.lit(0).cast("bigint"))
+    part = ["modified_at", "file_path", "_range"]
+    before = Window.orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (versions.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n"))
+    within = Window.partitionBy(*part).orderBy(spec.natural_key)
+    keyed = (versions.join(offsets, part)
              .withColumn(spec.surrogate_key,
-                         (base + F.col("_off") + F.row_number().over(wk)).cast("bigint")))
+                         (base + F.col("_off") + F.row_number().over(within)).cast("bigint")))
     return keyed.select(*[_typed(spec, c) for c in spec.table_columns])
 
 
@@ -141,9 +176,7 @@ def scd2_apply(dim: DataFrame, batch: DataFrame, spec: DimensionSpec,
     Changed keys have their active row closed (active_flag 0, end_date as_of)
     and a new version opened (active_flag 1, start_date as_of, end_date open);
     new keys are opened. New surrogate keys follow ``max_key`` densely in
-    natural-key order; the numbering window spans one batch (a drop, or the
-    newest drops of all org folders), which is bounded by the files' size.
-    Untouched rows pass unchanged.
+    natural-key order. Untouched rows pass unchanged.
     """
     key = spec.natural_key
     as_of_c = as_of if isinstance(as_of, Column) else F.lit(as_of)
@@ -155,12 +188,9 @@ def scd2_apply(dim: DataFrame, batch: DataFrame, spec: DimensionSpec,
             .withColumn("end_date", F.when(closing, F.col("_as_of")).otherwise(F.col("end_date")))
             .withColumn("active_flag", F.when(closing, F.lit(0)).otherwise(F.col("active_flag")))
             .select(*[_typed(spec, c) for c in spec.table_columns]))
-    wk = Window.orderBy(key)
-    opened = (delta.withColumn(spec.surrogate_key, F.lit(max_key) + F.row_number().over(wk))
-              .withColumn("active_flag", F.lit(1))
-              .withColumn("start_date", F.col("_as_of"))
-              .withColumn("end_date", F.lit(OPEN_END))
-              .select(*[_typed(spec, c) for c in spec.table_columns]))
+    opened = assign_keys(delta.withColumns({
+        "active_flag": F.lit(1), "start_date": F.col("_as_of"), "end_date": F.lit(OPEN_END),
+        "modified_at": F.lit(0), "file_path": F.lit("")}), spec, F.lit(max_key))
     return kept.unionByName(opened)
 
 

@@ -145,6 +145,11 @@ def drop_records(drop_files: DataFrame, spec: DimensionSpec,
     checked = validate_entity_lines(lines, spec.entity)
     if keep_checked is not None:
         checked = keep_checked(checked)
+    return split_records(checked, spec)
+
+
+def split_records(checked: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, DataFrame]:
+    """(typed loadable records, quarantined lines) of validated lines."""
     typed = checked.filter("valid").select(
         "file_path", "modified_at", "as_of", "line_no", "line", *spec.project(F.col("record")))
     typed = typed.filter(F.col(spec.natural_key).isNotNull())

@@ -27,7 +27,7 @@ DEFAULT_PRODUCT_ID = 1
 DEFAULT_CHANNEL_ID = 1
 
 
-def _lookups(fact: str) -> list[Lookup]:
+def lookups(fact: str) -> list[Lookup]:
     agent = Lookup("user_id", "agent", F.col("agent_id_id"))
     org = Lookup("organisation_id", "org", F.col("organisation_id_id"))
     product = Lookup("product_id", "product", F.lit(DEFAULT_PRODUCT_ID))
@@ -117,12 +117,12 @@ def _fact_columns(fact: str) -> list[Column]:
 
 def build_fact(batch: DataFrame, fact: str, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact rows of a call batch with surrogate keys resolved."""
-    resolved = resolve_keys(batch, _lookups(fact), dims, D.SPECS)
+    resolved = resolve_keys(batch, lookups(fact), dims, D.SPECS)
     return resolved.select(*_fact_columns(fact))
 
 
 def check_matches(batch: DataFrame, fact: str, dims: dict[str, DataFrame]) -> DataFrame:
-    return match_counts(batch, _lookups(fact), dims, D.SPECS).select(
+    return match_counts(batch, lookups(fact), dims, D.SPECS).select(
         F.lit(fact).alias("fact"), "dimension", "rows", "matched", "unmatched", "fails")
 
 
