@@ -18,10 +18,11 @@ class LoadRefused(RuntimeError):
 class Lookup:
     """Swap the natural id in ``column`` (an expression over the batch) for
     the surrogate key of its active row in ``dimension``; the result is named
-    ``output``."""
+    ``output``. Columns of that row named in ``also`` come with it."""
     output: str
     dimension: str
     natural: Column
+    also: tuple[str, ...] = ()
 
 
 def resolve_keys(batch: DataFrame, lookups: list[Lookup], dims: dict[str, DataFrame],
@@ -38,7 +39,8 @@ def resolve_keys(batch: DataFrame, lookups: list[Lookup], dims: dict[str, DataFr
         spec = specs[lk.dimension]
         nat = f"_nat_{lk.output}"
         side = active(dims[lk.dimension]).select(
-            F.col(spec.natural_key).alias(nat), F.col(spec.surrogate_key).alias(f"_sk_{lk.output}"))
+            F.col(spec.natural_key).alias(nat), F.col(spec.surrogate_key).alias(f"_sk_{lk.output}"),
+            *[F.col(c).alias(f"_{lk.output}_{c}") for c in lk.also])
         out = (out.withColumn(nat, lk.natural.cast("bigint"))
                .join(side, nat, "left")
                .drop(nat)

@@ -62,6 +62,11 @@ ENTITY_FIELDS: dict[str, tuple[Field, ...]] = {
 TRUE_TEXTS = ("true", "yes", "t", "y", "1", "on")
 FALSE_TEXTS = ("false", "no", "f", "n", "0", "off")
 
+# Texts an integer field accepts: digits, with a sign, blanks around them or a zero fraction.
+WHOLE_TEXT = r"^ *[+-]?\d+(\.0+)? *$"
+
+NOT_AN_OBJECT = "line: not a JSON object with distinct keys"
+
 _NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL.*|DOUBLE|FLOAT)$"
 _REASON = {INT: "not an integer", FLOAT: "not a number", BOOL: "not a boolean", STR: "not a string"}
 
@@ -102,7 +107,8 @@ def _field_checks(rules: Column, m: Column) -> Column:
         falsy = (((t == "BOOLEAN") & (s == "false")) | ((t == "STRING") & low.isin(*FALSE_TEXTS))
                  | (r["is_num"] & (dec == 0)))
         as_int = dec.try_cast("bigint")
-        ok = (F.when(kind == INT, dec.isNotNull() & (dec == F.floor(dec)) & as_int.isNotNull())
+        whole = r["is_num"] | s.rlike(WHOLE_TEXT)
+        ok = (F.when(kind == INT, whole & dec.isNotNull() & (dec == F.floor(dec)) & as_int.isNotNull())
               .when(kind == FLOAT, r["dbl"].isNotNull())
               .when(kind == BOOL, truthy | falsy).otherwise(t == "STRING"))
         value = (F.when(kind == INT, as_int.cast("string"))
@@ -143,7 +149,7 @@ def validate_entity_lines(lines: DataFrame, entity: str) -> DataFrame:
     checked = lines.withColumn("_m", m).withColumn(
         "_chk", _field_checks(_rule_array(fields), F.col("_m")))
     field_remark = F.array_join(F.transform("_chk", lambda c: c["problem"]), "; ")
-    remark = F.when(F.col("_m").isNull(), F.lit("line: not a JSON object")).otherwise(field_remark)
+    remark = F.when(F.col("_m").isNull(), F.lit(NOT_AN_OBJECT)).otherwise(field_remark)
     typed = F.struct(*[_typed_value(F.get(F.col("_chk"), i)["value"], f.kind).alias(f.name)
                        for i, f in enumerate(fields)])
     return (checked.withColumn("remark", remark)
@@ -163,7 +169,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     checked = (lines.withColumn("_m", m).withColumn("_rules", rules)
                .withColumn("_chk", _field_checks(F.col("_rules"), F.col("_m"))))
     remark = (F.when(F.col("_rules").isNull(), F.lit("entity: unknown"))
-              .when(F.col("_m").isNull(), F.lit("line: not a JSON object"))
+              .when(F.col("_m").isNull(), F.lit(NOT_AN_OBJECT))
               .otherwise(F.array_join(F.transform("_chk", lambda c: c["problem"]), "; ")))
     return (checked.withColumn("remark", remark).withColumn("valid", F.col("remark") == "")
             .drop("_m", "_rules", "_chk"))

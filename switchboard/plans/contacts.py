@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from switchboard.functions import calls as C
 from switchboard.plans import calls as P
 from switchboard.plans import dimensions as D
+from switchboard.plans import facts
 from switchboard.plans.facts import DEFAULT_CHANNEL_ID
 from switchboard.sources.tables import read_table
+from switchboard.store import Store
 
 DAY_US = 86_400_000_000
 
@@ -121,3 +123,10 @@ def peak_concurrent_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running.groupBy(*group).agg(F.max(F.struct("calls", (-F.col("at")).alias("minus"))).alias("top")).select(
         "organisation_id", F.to_date(F.timestamp_micros(F.col("day_no") * DAY_US)).alias("day"),
         F.col("top.calls").alias("peak"), F.timestamp_micros(-F.col("top.minus")).alias("peak_at"))
+
+
+def contact_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts of all contacts over email, chat, messaging, social media and bots."""
+    store = Store.for_job(spark, "contact_fact_load")
+    dims = D.build_all(spark, tables_dir, store)
+    return facts.load_contacts(store, store.write("contacts", latest_contacts(spark, tables_dir)), dims)

@@ -38,6 +38,9 @@ def lookups(fact: str) -> list[Lookup]:
         "workforce": [agent, org, product, channel],
         "interaction": [crm, agent, product, org, channel, client],
         "experience": [crm, product, org, channel],
+        "contact": [Lookup("user_id", "agent", F.col("agent_id")), Lookup("client_id", "client", F.col("client_id")),
+                    Lookup("customer_id", "crm", F.col("customer_id")), Lookup("organisation_id", "org", F.col("organisation_id")),
+                    Lookup("product_id", "product", F.col("product_id")), Lookup("channel_id", "channel", F.col("channel_id"), ("channel_name",))],
     }[fact]
 
 
@@ -60,7 +63,49 @@ def experience_scores() -> list[Column]:
             C.truncated_score(C.score_draw(k, "NPS_Score")).alias("nps_score")]
 
 
+def contact_columns() -> list[Column]:
+    """One contact over a channel other than calls, with all that the three facts take from it."""
+    agent, customer = C.sentiment_top("agent_sentiment"), C.sentiment_top("customer_sentiment")
+    return [
+        F.col("contact_id").cast("bigint").alias("interaction_id"), *map(_key, (
+            "user_id", "client_id", "customer_id", "organisation_id", "product_id", "channel_id")),
+        F.col("_channel_id_channel_name").alias("interaction_channel"),
+        F.col("started_at").alias("interaction_date"), F.col("status").alias("interaction_status"),
+        F.col("transferred").alias("interaction_transferred"), "escalation", "escalation_reason",
+        C.intent_text("intents").alias("customer_intent"), F.col("body").alias("full_transcript"),
+        F.col("language").alias("language_detection"),
+        agent["label"].alias("agent_sentiment"), agent["score"].alias("agent_sentiment_score"),
+        customer["label"].alias("customer_sentiment"), customer["score"].alias("customer_sentiment_score"),
+        *[C.truncated_score(s).alias(s) for s in ("csat_score", "ces_score", "nps_score")]]
+
+
+# Columns of each fact table, filled from calls or from contacts; the other kind leaves null what it lacks.
+FACT_SCHEMAS = {
+    "workforce": "interaction_id bigint, user_id bigint, organisation_id bigint, product_id bigint, channel_id bigint, processes string, "
+                 "agent_final_tone string, agent_keyword string, agent_sentiment string, agent_sentiment_score double, "
+                 "average_compliance_score double, ai_feedback string, ai_feedback_reason string, manual_feedback string, "
+                 "manual_rating bigint, agent_transcript string",
+    "interaction": "interaction_id bigint, interaction_file_id string, customer_id bigint, user_id bigint, product_id bigint, "
+                   "organisation_id bigint, channel_id bigint, client_id bigint, department string, wait_time string, hold_time string, "
+                   "dead_air string, interaction_duration string, interaction_type string, interaction_date timestamp, "
+                   "interaction_channel string, interaction_status string, interaction_transferred string, customer_intent string, "
+                   "self_service string, full_transcript string, escalation string, escalation_reason string, language_detection string",
+    "experience": "interaction_id bigint, customer_id bigint, product_id bigint, organisation_id bigint, channel_id bigint, "
+                  "csat_score bigint, ces_score bigint, nps_score bigint, customer_rating string, customer_churn string, "
+                  "customer_intent string, customer_final_tone string, customer_keywords string, customer_sentiment string, "
+                  "customer_sentiment_score double, customer_transcript string",
+}
+
+
+def as_fact(rows: DataFrame, fact: str) -> DataFrame:
+    """Rows under the columns of a fact table, null where they have none."""
+    fields = [f.strip().split(" ") for f in FACT_SCHEMAS[fact].split(",")]
+    return rows.select(*[(F.col(n) if n in rows.columns else F.lit(None)).cast(t).alias(n) for n, t in fields])
+
+
 def _fact_columns(fact: str) -> list[Column]:
+    if fact == "contact":
+        return contact_columns()
     agent_top = C.sentiment_top("tone_data.Sentiment.agent_sentiment")
     cust_top = C.sentiment_top("tone_data.Sentiment.customer_sentiment")
     iid = F.col("request_id").cast("bigint").alias("interaction_id")
@@ -129,15 +174,35 @@ def check_matches(batch: DataFrame, fact: str, dims: dict[str, DataFrame]) -> Da
 def load_fact(store: Store, fact: str, batch: DataFrame, dims: dict[str, DataFrame],
               mode: str = "fail") -> DataFrame:
     """Guard and append one fact table; returns the table after the load."""
-    table = f"{fact}_fact"
+    _refuse_unmatched(batch, fact, dims)
+    return store.append(f"{fact}_fact", _not_loaded(store, fact, build_fact(batch, fact, dims), mode))
+
+
+def _refuse_unmatched(batch: DataFrame, fact: str, dims: dict[str, DataFrame]) -> None:
     failing = check_matches(batch, fact, dims).filter("fails").collect()
     if failing:
         names = ", ".join(r["dimension"] for r in failing)
         raise LoadRefused(f"{fact} load refused: batch matches no row of {names}")
-    rows = build_fact(batch, fact, dims)
+
+
+def _not_loaded(store: Store, fact: str, rows: DataFrame, mode: str) -> DataFrame:
+    table = f"{fact}_fact"
     existing = store.read(table) if store.exists(table) else None
-    rows = dup_guard(rows, existing, mode=mode, refusals=store.path(f"refused/{table}_{uuid.uuid4().hex}"))
-    return store.append(table, rows)
+    return dup_guard(rows, existing, mode=mode, refusals=store.path(f"refused/{table}_{uuid.uuid4().hex}"))
+
+
+def load_contacts(store: Store, contacts: DataFrame, dims: dict[str, DataFrame], mode: str = "fail") -> DataFrame:
+    """Append contacts, one row each, to the three facts; returns the rows in full.
+
+    Both guards look at all three facts before any of them is written. ``contacts``
+    holds one document per contact_id.
+    """
+    _refuse_unmatched(contacts, "contact", dims)
+    rows = store.write(f"contact_rows_{uuid.uuid4().hex}", build_fact(contacts, "contact", dims))
+    parts = {fact: _not_loaded(store, fact, as_fact(rows, fact), mode) for fact in FACTS}
+    for fact, part in parts.items():
+        store.append(f"{fact}_fact", part)
+    return rows
 
 
 def fact_inputs(spark: SparkSession, tables_dir: str, job: str) -> tuple[Store, DataFrame, dict]:
