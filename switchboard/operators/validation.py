@@ -65,12 +65,16 @@ FALSE_TEXTS = ("false", "no", "f", "n", "0", "off")
 # Texts an integer field accepts: digits, with a sign, blanks around them or a zero fraction.
 WHOLE_TEXT = r"^ *[+-]?\d+(\.0+)? *$"
 
-NOT_AN_OBJECT = "line: not a JSON object with distinct keys"
-
 _NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL.*|DOUBLE|FLOAT)$"
 _REASON = {INT: "not an integer", FLOAT: "not a number", BOOL: "not a boolean", STR: "not a string"}
 
 
+def _not_an_object() -> Column:
+    """Remark for a line that has no usable record."""
+    twice = F.get_json_object("line", "$").startswith("{")  # this reader takes the last of equal keys
+    return F.when(twice, F.lit("line: a key occurs twice")).otherwise(F.lit("line: not a JSON object"))
+
+
 def _rule_array(fields: tuple[Field, ...]) -> Column:
     return F.array(*[F.struct(F.lit(f.name).alias("name"), F.lit(f.kind).alias("kind"),
                               F.lit(f.required).alias("req")) for f in fields])
@@ -149,7 +153,7 @@ def validate_entity_lines(lines: DataFrame, entity: str) -> DataFrame:
     checked = lines.withColumn("_m", m).withColumn(
         "_chk", _field_checks(_rule_array(fields), F.col("_m")))
     field_remark = F.array_join(F.transform("_chk", lambda c: c["problem"]), "; ")
-    remark = F.when(F.col("_m").isNull(), F.lit(NOT_AN_OBJECT)).otherwise(field_remark)
+    remark = F.when(F.col("_m").isNull(), _not_an_object()).otherwise(field_remark)
     typed = F.struct(*[_typed_value(F.get(F.col("_chk"), i)["value"], f.kind).alias(f.name)
                        for i, f in enumerate(fields)])
     return (checked.withColumn("remark", remark)
@@ -169,7 +173,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     checked = (lines.withColumn("_m", m).withColumn("_rules", rules)
                .withColumn("_chk", _field_checks(F.col("_rules"), F.col("_m"))))
     remark = (F.when(F.col("_rules").isNull(), F.lit("entity: unknown"))
-              .when(F.col("_m").isNull(), F.lit(NOT_AN_OBJECT))
+              .when(F.col("_m").isNull(), _not_an_object())
               .otherwise(F.array_join(F.transform("_chk", lambda c: c["problem"]), "; ")))
     return (checked.withColumn("remark", remark).withColumn("valid", F.col("remark") == "")
             .drop("_m", "_rules", "_chk"))

@@ -43,3 +43,12 @@ def test_all_entities_add_up(spark, small):
     assert checked.count() == lines.count()
     assert checked.filter("valid").count() + checked.filter("NOT valid").count() == lines.count()
     assert checked.filter("valid AND remark <> ''").count() == 0
+
+
+def test_whole_numbers_as_text_and_repeated_keys(spark):
+    line = '{"channel_id": "%s", "channel_name": "c"}'
+    texts = {"7": True, " +7 ": True, "1.0": True, "-3": True, "1e3": False, "7.": False, "1.5": False, "": False, "\\t7": False}
+    rows = _check(spark, "channel", [line % t for t in texts])
+    assert {t: r["valid"] for t, r in zip(texts, rows)} == texts
+    twice, broken = _check(spark, "channel", ['{"channel_id": 1, "channel_id": 2, "channel_name": "c"}', '{"channel_id": 1, "channel_id": 2'])
+    assert (twice["remark"], broken["remark"]) == ("line: a key occurs twice", "line: not a JSON object")
