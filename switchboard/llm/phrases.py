@@ -27,7 +27,8 @@ from switchboard.llm.words import text_bytes
 from switchboard.sources.tables import read_table
 from switchboard.store import Store
 
-CHUNK_BYTES = 16 << 20  # text held by a task at a time
+CHUNK_BYTES = 16 << 20  # text held by a task at a time,
+STEP_ROWS = 500  # taken in by so many rows
 LONGEST = 5
 SUPPORT = 100
 LISTED = 2000
@@ -40,39 +41,52 @@ _CLASS[[9, 32]] = _BLANK
 _CLASS[[*b".,;:!?", *range(10, 14)]] = _BREAK
 
 # word_* is the relation of frequent single words; places, codes, phrases and counts are
-# that of the current length: where each occurrence ends, and which phrase it is.
+# that of the current length: where each occurrence ends (as steps from the one before),
+# and which phrase it is.
 _RELATION = ("chunk long, lang string, tokens long, word_places binary, word_codes binary, words array<string>, "
              "places binary, codes binary, phrases array<string>, counts array<int>")
 
 
+def _pack(x: np.ndarray) -> bytes:
+    return len(x).to_bytes(8, "little") + pa.compress(x.astype(np.int32), codec="zstd", asbytes=True)
+
+
+def _unpack(x: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(x[8:], 4 * int.from_bytes(x[:8], "little"), codec="zstd"), np.int32)
+
+
 def _row(chunk: int, lang: str, tokens: int, words: tuple | None, places: np.ndarray, codes: np.ndarray,
          phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
     one = lambda items, kind: pa.ListArray.from_arrays(pa.array([0, len(items)], pa.int32()), items.cast(kind))
-    blob = lambda x: pa.array([x.astype(np.int32).tobytes()], pa.binary())
-    kept = [blob(words[0]), blob(words[1]), one(words[2], pa.string())] if words else [
+    blob = lambda x: pa.array([_pack(x)], pa.binary())
+    steps = lambda x: np.diff(x, prepend=0)  # small numbers, as places rise
+    kept = [blob(steps(words[0])), blob(words[1]), one(words[2], pa.string())] if words else [
         pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.list_(pa.string()))]
     return pa.RecordBatch.from_arrays(
         [pa.array([chunk], pa.int64()), pa.array([lang]), pa.array([tokens], pa.int64()), *kept,
-         blob(places), blob(codes), one(phrases, pa.string()), one(pa.array(counts), pa.int32())],
+         blob(steps(places)), blob(codes), one(phrases, pa.string()), one(pa.array(counts), pa.int32())],
         ["chunk", "lang", "tokens", "word_places", "word_codes", "words", "places", "codes", "phrases", "counts"])
 
 
 def word_places(texts: list[pa.Array]) -> tuple[np.ndarray, pa.DictionaryArray]:
     """Places and lower-cased words of texts; places of different pieces never adjoin."""
-    parts = []
+    places, lengths, letters, base = [], [], [], 0
     for array in texts:
-        data, starts = text_bytes(array)
-        parts.append(np.insert(data, starts[1:], 10))  # a text ends its last piece
-    data = np.concatenate(parts)
-    kind = _CLASS[data]
-    inside = kind == _INSIDE
-    begins = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
-    ends = np.flatnonzero(inside & ~np.concatenate([inside[1:], [False]]))
-    piece = np.cumsum(kind == _BREAK, dtype=np.int32)[begins]
-    places = np.arange(len(begins), dtype=np.int32) + np.cumsum(np.diff(piece, prepend=piece[:1]) > 0, dtype=np.int32)
-    offsets = np.concatenate([[0], np.cumsum(ends - begins + 1)]).astype(np.int32)
-    spelled = pa.StringArray.from_buffers(len(begins), pa.py_buffer(offsets), pa.py_buffer(_LOWER[data[inside]]))
-    return places, spelled.dictionary_encode()
+        whole, starts = text_bytes(array)
+        data = np.insert(whole, starts[1:], 10)  # a text ends its last piece
+        kind = _CLASS[data]
+        inside = kind == _INSIDE
+        begins = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+        ends = np.flatnonzero(inside & ~np.concatenate([inside[1:], [False]]))
+        piece = np.cumsum(kind == _BREAK, dtype=np.int32)[begins]
+        places.append(base + np.arange(len(begins), dtype=np.int32) + np.cumsum(np.diff(piece, prepend=piece[:1]) > 0, dtype=np.int32))
+        lengths.append((ends - begins + 1).astype(np.int32))
+        letters.append(_LOWER[data[inside]])
+        base = int(places[-1][-1]) + 2 if len(begins) else base
+    offsets = np.concatenate([[0], *lengths]).astype(np.int32)
+    np.cumsum(offsets, out=offsets)
+    spelled = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(np.concatenate(letters)))
+    return np.concatenate(places).astype(np.int32), spelled.dictionary_encode()
 
 
 def _single_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,11 +103,11 @@ def _single_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield _row(chunk, lang, len(places), None, places, codes, words.dictionary, np.bincount(codes))
             chunk += 1
 
-    for batch in batches:
+    for batch in (whole.slice(i, STEP_ROWS) for whole in batches for i in range(0, whole.num_rows, STEP_ROWS)):
         langs = batch.column(0)
         for lang in pc.unique(langs).to_pylist():
             texts = batch.column(1).filter(pc.equal(langs, lang))
-            held.setdefault(lang, []).append(texts)
+            held.setdefault(lang, []).append(texts)  # a copy of the rows, not a view of the batch
             sizes[lang] = sizes.get(lang, 0) + texts.nbytes
         while sum(sizes.values()) >= CHUNK_BYTES:
             yield from release(max(sizes, key=sizes.get))
@@ -106,14 +120,15 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
             row = {name: batch.column(name)[i] for name in batch.schema.names}
-            array = lambda name: np.frombuffer(row[name].as_py(), np.int32)
+            array = lambda name: _unpack(row[name].as_py())
+            rising = lambda name: np.cumsum(array(name), dtype=np.int32)
             phrases = row["phrases"].values
             frequent = np.zeros(len(phrases), bool)
             frequent[row["frequent"].values.to_numpy()] = True
-            places, codes = array("places"), array("codes")
+            places, codes = rising("places"), array("codes")
             kept = frequent[codes]
             places, codes = places[kept], codes[kept]
-            words = (array("word_places"), array("word_codes"), row["words"].values) if row["words"].is_valid else (
+            words = (rising("word_places"), array("word_codes"), row["words"].values) if row["words"].is_valid else (
                 places, (np.cumsum(frequent) - 1)[codes], phrases.filter(pa.array(frequent)))
             met = np.searchsorted(words[0], places + 1)
             met[met == len(words[0])] = 0
