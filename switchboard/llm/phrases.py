@@ -122,14 +122,13 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row = {name: batch.column(name)[i] for name in batch.schema.names}
             array = lambda name: _unpack(row[name].as_py())
             rising = lambda name: np.cumsum(array(name), dtype=np.int32)
-            phrases = row["phrases"].values
-            frequent = np.zeros(len(phrases), bool)
-            frequent[row["frequent"].values.to_numpy()] = True
+            at, phrases = row["frequent"].values.flatten()
             places, codes = rising("places"), array("codes")
-            kept = frequent[codes]
-            places, codes = places[kept], codes[kept]
-            words = (rising("word_places"), array("word_codes"), row["words"].values) if row["words"].is_valid else (
-                places, (np.cumsum(frequent) - 1)[codes], phrases.filter(pa.array(frequent)))
+            now = np.full(codes.max() + 1, -1)  # the code of each frequent phrase from here on
+            now[at.to_numpy()] = np.arange(len(at))
+            codes = now[codes]
+            places, codes = places[codes >= 0], codes[codes >= 0]
+            words = (rising("word_places"), array("word_codes"), row["words"].values) if row["words"].is_valid else (places, codes, phrases)
             met = np.searchsorted(words[0], places + 1)
             met[met == len(words[0])] = 0
             follows = words[0][met] == places + 1
@@ -153,13 +152,15 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LON
     for size in range(1, longest + 1):
         groups = relation.select("chunk", "lang", F.posexplode(F.arrays_zip("phrases", "counts")).alias("at", "g")) \
             .select("chunk", "lang", "at", F.col("g.phrases").alias("phrase"), F.col("g.counts").alias("count"))
-        frequent = store.write(f"frequent{size}", groups.groupBy("lang", "phrase").agg(F.sum("count").alias("a")).where(F.col("a") >= support))
-        level = frequent.withColumn("size", F.lit(size))
+        # A group has one row in each chunk, so the sum over its rows keeps them for the semi join.
+        everywhere = Window.partitionBy("lang", "phrase")
+        hits = store.write(f"frequent{size}", groups.withColumn("a", F.sum("count").over(everywhere)).where(F.col("a") >= support).drop("count"))
+        level = hits.groupBy("lang", "phrase").agg(F.max("a").alias("a")).withColumn("size", F.lit(size))
         found = level if found is None else found.unionByName(level)
         if size < longest:
-            kept = groups.join(frequent.select("lang", "phrase"), ["lang", "phrase"]).groupBy("chunk").agg(F.collect_list("at").alias("frequent"))
-            relation = store.write(f"relation{size + 1}", relation.drop("counts").join(kept, "chunk").mapInArrow(_extend, _RELATION))
-    return totals, found
+            kept = hits.groupBy("chunk").agg(F.collect_list(F.struct("at", "phrase")).alias("frequent"))
+            relation = store.write(f"relation{size + 1}", relation.drop("phrases", "counts").join(kept, "chunk").mapInArrow(_extend, _RELATION))
+    return totals, store.write("phrases", found)
 
 
 def collocations(docs: DataFrame, support: int = SUPPORT, longest: int = LONGEST, listed: int = LISTED) -> DataFrame:
