@@ -252,17 +252,18 @@ def hidden(store: Store, signed: DataFrame, groups: DataFrame, percent: int) ->
 
 
 def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is in ``ids``.
+    """Rows of ``docs`` whose doc_id is in ``ids``, which holds each id once.
 
     A bitmap of hashed ids (at most 8 MB, sent to all executors) takes out most other
-    rows before the join, so that their texts are not shuffled.
+    rows before the join, so that their texts are not shuffled. (A semi join would be
+    moved below the bitmap's.)
     """
     place = lambda: F.pmod(F.xxhash64("doc_id"), F.lit(1 << 26))
     bits = ids.select(place().alias("at")).groupBy(F.bitmap_bucket_number("at").alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("_bits"))
     byte = F.conv(F.hex(F.expr("substring(_bits, cast(_at div 8 as int) + 1, 1)")), 16, 10).cast("int")
     return docs.withColumns({"_bucket": F.bitmap_bucket_number(place()), "_at": F.bitmap_bit_position(place())}) \
         .join(F.broadcast(bits), "_bucket").where(F.getbit(byte, F.expr("cast(_at % 8 as int)")) == 1) \
-        .drop("_bucket", "_at", "_bits").join(ids, "doc_id", "left_semi")
+        .drop("_bucket", "_at", "_bits").join(ids, "doc_id")
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], shingle_words: int, percent: int) -> Iterator[pa.RecordBatch]:
