@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from switchboard.llm.words import words
 from switchboard.sources.tables import read_table
+from switchboard.store import Store
 
 SAMPLE_ROWS = 12_000
 TERMS, FACTORS = 256, 8
@@ -95,17 +96,25 @@ def fit(texts: list[np.ndarray], labels: np.ndarray) -> Model:
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Model:
-    """Fit on ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic: 0 or 1) marks."""
+    """Fit on ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic: 0 or 1) marks.
+
+    Terms are counted where the texts are; only those that ``fit`` chooses come back.
+    """
     picked = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(F.col("toxic").cast("int"), "text") \
-        .mapInArrow(_hash_terms, "toxic int, terms binary").collect()
-    return fit([np.frombuffer(r.terms, np.uint64) for r in rows], np.array([r.toxic for r in rows], float))
+    sample = Store.for_job(docs.sparkSession, "toxicity").write("sample", docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(F.col("toxic").cast("int"), "text") \
+        .mapInArrow(_hash_terms, "toxic int, terms array<long>"))
+    share = sample.agg(F.avg("toxic")).first()[0] or 0.0
+    apart = F.abs(F.col("toxic") - F.col("held") * share) / F.sqrt(F.col("held") * share * (1 - share) + 1)
+    chosen = sample.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("held"), F.sum("toxic").alias("toxic")) \
+        .withColumn("apart", apart).where(F.col("apart") >= LEAST_APART).orderBy(F.desc("apart"), F.col("term") < 0, "term").limit(TERMS).collect()
+    rows = sample.select("toxic", F.array_intersect("terms", F.lit([r.term for r in chosen]).cast("array<long>")).alias("terms")).collect()
+    return fit([np.array(r.terms, np.int64).view(np.uint64) for r in rows], np.array([r.toxic for r in rows], float))
 
 
 def _hash_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([t.tobytes() for _, t in _terms(batch.column(1))], pa.binary())], ["toxic", "terms"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([t.view(np.int64) for _, t in _terms(batch.column(1))], pa.list_(pa.int64()))], ["toxic", "terms"])
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
