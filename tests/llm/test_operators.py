@@ -1,6 +1,7 @@
 """Operators on training text, against plain versions on small made-up rows."""
 
 import collections
+import functools
 import gzip
 import math
 import random
@@ -184,37 +185,52 @@ def test_passages_of_51_words_without_marks_are_found(spark):
     assert all(got[i].startswith(texts[i][:149]) and got[i].endswith(texts[i][-149:]) for i in got)
 
 
-def test_backoff_matches_a_plain_model(spark):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_backoff_matches_a_plain_model(spark, order):
     texts = [prose(draw.randint(1, 200)) for _ in range(60)] + [None, "", "of of of of of of of of of of"]
+    texts += [" ".join(t.split()[3:40]) + " of " + t for t in texts[:9]]  # so that longer runs repeat
     docs = table(spark, texts)
-    got = {r.doc_id: r for r in backoff.score_texts(docs, docs.doc_id % 5 != 2).collect()}
+    got = {r.doc_id: r for r in backoff.score_texts(docs, docs.doc_id % 5 != 2, order).collect()}
     tokens = {i: WORD.findall((t or "").lower()) + [""] for i, t in enumerate(texts)}
-    single, double = collections.Counter(), collections.Counter()
-    for i, t in tokens.items():
-        if i % 5 != 2:
-            single.update(t)
-            double.update(zip(["", *t], t))
+    runs = lambda t, k: [tuple(["", *t][i - k + 1 : i + 1]) for i in range(max(k - 1, 1), len(t) + 1)]
+    seen = {k: collections.Counter(g for i, t in tokens.items() if i % 5 != 2 for g in runs(t, k)) for k in range(1, order + 1)}
+    single = seen[1]
     total = sum(single.values())
-    held = lambda c: np.array([sum(x == r for x in c.values()) for r in range(1, 7)])
-    once, twice = backoff.discounts(held(single)), backoff.discounts(held(double))
-    less = lambda c, factors: c * factors[c] if c <= 5 else c - 0.5
-    freed = sum(c - less(c, once) for c in single.values())
-    alone = lambda w: (less(single[w], once) if w in single else freed) / total
-    after = lambda h, w: less(double[h, w], twice) / single[h]
+    factors = {k: backoff.discounts(np.array([sum(x == r for x in c.values()) for r in range(1, 7)])) for k, c in seen.items()}
+    less = lambda g: (lambda c: c * factors[len(g)][c] if c <= 5 else c - 0.5)(seen[len(g)][g])
+    freed = sum(c - less(g) for g, c in single.items())
+    followers = collections.defaultdict(list)
+    for k in range(2, order + 1):
+        for g in seen[k]:
+            followers[g[:-1]].append(g[-1])
+
+    @functools.cache
+    def weight(h):
+        return (1 - sum(prob(h, w) for w in followers[h])) / (1 - sum(prob(h[1:], w) for w in followers[h]))
 
     def prob(h, w):
-        if (h, w) in double:
-            return after(h, w)
-        if h not in single:
-            return alone(w)
-        seen = [b for a, b in double if a == h]
-        return alone(w) * (1 - sum(after(h, b) for b in seen)) / (1 - sum(alone(b) for b in seen))
-
-    assert sum(prob(VOCABULARY[0], w) for w in [*single, "never seen"]) == pytest.approx(1)
+        if not h:
+            return (less((w,)) if (w,) in single else freed) / total
+        if (*h, w) in seen[len(h) + 1]:
+            return less((*h, w)) / seen[len(h)][h]
+        return prob(h[1:], w) * (weight(h) if h in seen[len(h)] else 1)
+
+    longest = max(followers, key=lambda h: (len(h), len(followers[h])))
+    assert sum(prob(longest, w) for w in [*(w for w, in single), "never seen"]) == pytest.approx(1)
     for i, t in tokens.items():
-        assert got[i].score == pytest.approx(sum(math.log10(prob(h, w)) for h, w in zip(["", *t], t)))
-        assert got[i].base_score == pytest.approx(sum(math.log10((single[w] + 1) / (total + len(single) + 1)) for w in t))
-        assert (got[i].n_tokens, got[i].n_known, got[i].held_out) == (len(t), sum(w in single for w in t), i % 5 == 2)
+        past = ["", *t]
+        assert got[i].score == pytest.approx(sum(math.log10(prob(tuple(past[max(j - order + 1, 0) : j]), past[j])) for j in range(1, len(past))))
+        assert got[i].base_score == pytest.approx(sum(math.log10((single[w,] + 1) / (total + len(single) + 1)) for w in t))
+        assert (got[i].n_tokens, got[i].n_known, got[i].held_out) == (len(t), sum((w,) in single for w in t), i % 5 == 2)
+
+
+def test_backoff_scores_rows_with_repeated_or_missing_ids_by_themselves(spark):
+    texts = [prose(40) for _ in range(20)]
+    ids = [7, 7, None, None, *range(100, 116)]
+    docs = spark.createDataFrame([(i, texts[0] if n < 4 else t, n > 4) for n, (i, t) in enumerate(zip(ids, texts))], "doc_id long, text string, learn boolean")
+    got = backoff.score_texts(docs, docs.learn).collect()
+    alike = {round(r.score, 9) for r in got if r.doc_id in (7, None)}
+    assert len(got) == 20 and len(alike) == 1 and sum(r.doc_id is None for r in got) == 2
 
 
 def test_main_text_leaves_out_what_surrounds_it():
