@@ -5,7 +5,7 @@ Calls are completed calls, the latest document of each; contacts likewise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchboard.functions import calls as C
@@ -17,6 +17,7 @@ from switchboard.sources.tables import read_table
 from switchboard.store import Store
 
 DAY_US = 86_400_000_000
+JOURNEY_DAYS = 7  # a client who comes back within so many days goes on with the same matter
 
 
 def latest_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,15 +27,19 @@ def latest_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("_rn", F.row_number().over(newest)).filter("_rn = 1").drop("_rn"))
 
 
-def interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Calls and contacts as (client_id, channel_id, at, mood)."""
+def interactions(spark: SparkSession, tables_dir: str, **more: tuple[Column, Column]) -> DataFrame:
+    """Calls and contacts as (client_id, channel_id, at, mood).
+
+    ``more`` names further columns, each with its value for a call and for a contact.
+    """
     calls = P.completed_calls(spark, tables_dir).select(
         F.col("customer_id_id").cast("bigint").alias("client_id"),
         F.lit(DEFAULT_CHANNEL_ID).cast("bigint").alias("channel_id"), C.call_time("original_date").alias("at"),
-        C.sentiment_top("tone_data.Sentiment.customer_sentiment")["label"].alias("mood"))
+        C.sentiment_top("tone_data.Sentiment.customer_sentiment")["label"].alias("mood"), *(c.alias(name) for name, (c, _) in more.items()))
     contacts = latest_contacts(spark, tables_dir).select(
         F.col("client_id").cast("bigint").alias("client_id"), F.col("channel_id").cast("bigint").alias("channel_id"),
-        F.col("started_at").cast("timestamp").alias("at"), C.sentiment_top("customer_sentiment")["label"].alias("mood"))
+        F.col("started_at").cast("timestamp").alias("at"), C.sentiment_top("customer_sentiment")["label"].alias("mood"),
+        *(c.alias(name) for name, (_, c) in more.items()))
     return calls.unionByName(contacts)
 
 
@@ -60,6 +65,51 @@ def client_contact_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         (-F.col("last.minus")).alias("last_channel_id"), "negative_share")
 
 
+def customer_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's interactions joined into journeys, with the channels they went through.
+
+    Only changes of channel are gathered for a journey's path, so a client with very many
+    interactions over one channel stays one short row.
+    """
+    in_time = Window.partitionBy("client_id").orderBy("at", "channel_id")
+    pause = F.unix_micros("at") - F.unix_micros(F.lag("at").over(in_time))
+    rows = (interactions(spark, tables_dir).filter("client_id IS NOT NULL AND at IS NOT NULL").select("client_id", "at", "channel_id")
+            .withColumn("starts", F.coalesce(pause > JOURNEY_DAYS * DAY_US, F.lit(False)).cast("int"))
+            .withColumn("journey", F.sum("starts").over(in_time.rowsBetween(Window.unboundedPreceding, 0))))
+    so_far = Window.partitionBy("client_id", "journey").orderBy("at", "channel_id").rowsBetween(Window.unboundedPreceding, -1)
+    changes = F.col("channel_id").isNotNull() & ~F.col("channel_id").eqNullSafe(F.last("channel_id", ignorenulls=True).over(so_far))
+    steps = F.sort_array(F.collect_list(F.when(F.col("changes"), F.struct("at", "channel_id"))))
+    return rows.withColumn("changes", changes).groupBy("client_id", "journey").agg(
+        F.min("at").alias("started_at"), F.max("at").alias("last_at"), F.count(F.lit(1)).alias("interactions"), steps.alias("steps")) \
+        .select("client_id", "started_at", "last_at", "interactions",
+                F.array_join(F.col("steps.channel_id").cast("array<string>"), ">").alias("channel_path"))
+
+
+def omnichannel_kpi_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Handle time, satisfaction, mood and reach by month, organisation and channel, with all subtotals.
+
+    Interactions are summed up by client first: the cube makes eight rows out of each of
+    those sums instead of each interaction.
+    """
+    seconds = (F.unix_micros(F.col("ended_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))) / 1_000_000
+    rows = interactions(
+        spark, tables_dir, organisation_id=(F.col("organisation_id_id").cast("bigint"), F.col("organisation_id").cast("bigint")),
+        handle_s=(C.duration_seconds("duration"), seconds), csat=(F.lit(None).cast("bigint"), C.truncated_score("csat_score")))
+    by = ["month", "organisation_id", "channel_id"]
+    handled = F.when(F.col("handle_s") >= 0, F.col("handle_s"))
+    sums = rows.withColumn("month", F.trunc(F.to_date("at"), "month")).groupBy(*by, "client_id").agg(
+        F.count(F.lit(1)).alias("interactions"), F.sum(handled).alias("handle_s"), F.count(handled).alias("handled"),
+        F.sum("csat").alias("csat"), F.count("csat").alias("rated"),
+        F.count_if(F.col("mood") == "NEGATIVE").alias("negative"), F.count("mood").alias("labelled"))
+    share = lambda part, whole: F.try_divide(F.sum(part).cast("double"), F.sum(whole))
+    return sums.cube(*by).agg(
+        (F.grouping("month") == 0).alias("by_month"), (F.grouping("organisation_id") == 0).alias("by_organisation"),
+        (F.grouping("channel_id") == 0).alias("by_channel"), F.sum("interactions").alias("interactions"),
+        F.count_distinct("client_id").alias("clients"), share("handle_s", "handled").alias("avg_handle_s"),
+        share("csat", "rated").alias("avg_csat"), share("negative", "labelled").alias("negative_share")) \
+        .select("by_month", "by_organisation", "by_channel", *by, "interactions", "clients", "avg_handle_s", "avg_csat", "negative_share")
+
+
 def agent_transfer_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each agent's calls that were escalated or transferred."""
     outcome = F.lower(F.trim("outcome"))
