@@ -2,9 +2,10 @@
 
 An occurrence relation holds where each phrase of k words ends, sorted by place. Places
 are numbered through a chunk of texts with a gap between pieces, so the next word of the
-same piece is the one at the following place: a merge join of the relation with that of
-single words extends every phrase by a word. Groups of equal phrases are counted over
-all chunks, and only occurrences of frequent ones (a semi join) enter the next pass.
+same piece is the one at the following place. A merge join of the relation with itself at
+the following place extends every phrase by the last word of the next one: both parts of
+a frequent phrase are frequent. Groups of equal phrases are counted over all chunks, and
+only occurrences of frequent ones (a semi join) enter the next pass.
 Each relation is written before the next begins, packed as one row a chunk and language.
 
 All counts are per language; a null language counts as ``und``. Null and empty texts
@@ -40,11 +41,9 @@ _CLASS = np.zeros(256, np.uint8)
 _CLASS[[9, 32]] = _BLANK
 _CLASS[[*b".,;:!?", *range(10, 14)]] = _BREAK
 
-# word_* is the relation of frequent single words; places, codes, phrases and counts are
-# that of the current length: where each occurrence ends (as steps from the one before),
-# and which phrase it is.
-_RELATION = ("chunk long, lang string, tokens long, word_places binary, word_codes binary, words array<string>, "
-             "places binary, codes binary, phrases array<string>, counts array<int>")
+# places and codes are the relation of the current length: where each occurrence ends (as
+# steps from the one before), and which of the phrases it is.
+_RELATION = "chunk long, lang string, tokens long, places binary, codes binary, phrases array<string>, counts array<int>"
 
 
 def _pack(x: np.ndarray) -> bytes:
@@ -55,17 +54,14 @@ def _unpack(x: bytes) -> np.ndarray:
     return np.frombuffer(pa.decompress(x[8:], 4 * int.from_bytes(x[:8], "little"), codec="zstd"), np.int32)
 
 
-def _row(chunk: int, lang: str, tokens: int, words: tuple | None, places: np.ndarray, codes: np.ndarray,
-         phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+def _row(chunk: int, lang: str, tokens: int, places: np.ndarray, codes: np.ndarray, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
     one = lambda items, kind: pa.ListArray.from_arrays(pa.array([0, len(items)], pa.int32()), items.cast(kind))
     blob = lambda x: pa.array([_pack(x)], pa.binary())
-    steps = lambda x: np.diff(x, prepend=0)  # small numbers, as places rise
-    kept = [blob(steps(words[0])), blob(words[1]), one(words[2], pa.string())] if words else [
-        pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.list_(pa.string()))]
+    steps = np.diff(places, prepend=0)  # small numbers, as places rise
     return pa.RecordBatch.from_arrays(
-        [pa.array([chunk], pa.int64()), pa.array([lang]), pa.array([tokens], pa.int64()), *kept,
-         blob(steps(places)), blob(codes), one(phrases, pa.string()), one(pa.array(counts), pa.int32())],
-        ["chunk", "lang", "tokens", "word_places", "word_codes", "words", "places", "codes", "phrases", "counts"])
+        [pa.array([chunk], pa.int64()), pa.array([lang]), pa.array([tokens], pa.int64()), blob(steps), blob(codes),
+         one(phrases, pa.string()), one(pa.array(counts), pa.int32())],
+        ["chunk", "lang", "tokens", "places", "codes", "phrases", "counts"])
 
 
 def word_places(texts: list[pa.Array]) -> tuple[np.ndarray, pa.DictionaryArray]:
@@ -100,7 +96,7 @@ def _single_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         sizes.pop(lang)
         if len(places):
             codes = words.indices.to_numpy()
-            yield _row(chunk, lang, len(places), None, places, codes, words.dictionary, np.bincount(codes))
+            yield _row(chunk, lang, len(places), places, codes, words.dictionary, np.bincount(codes))
             chunk += 1
 
     for batch in (whole.slice(i, STEP_ROWS) for whole in batches for i in range(0, whole.num_rows, STEP_ROWS)):
@@ -116,29 +112,23 @@ def _single_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of phrases one word longer whose first words and last word are frequent."""
+    """Occurrences of phrases one word longer whose first words and last words are frequent."""
     for batch in batches:
         for i in range(batch.num_rows):
             row = {name: batch.column(name)[i] for name in batch.schema.names}
-            array = lambda name: _unpack(row[name].as_py())
-            rising = lambda name: np.cumsum(array(name), dtype=np.int32)
+            places, codes = np.cumsum(_unpack(row["places"].as_py()), dtype=np.int32), _unpack(row["codes"].as_py())
             at, phrases = row["frequent"].values.flatten()
-            places, codes = rising("places"), array("codes")
             now = np.full(codes.max() + 1, -1)  # the code of each frequent phrase from here on
             now[at.to_numpy()] = np.arange(len(at))
             codes = now[codes]
             places, codes = places[codes >= 0], codes[codes >= 0]
-            words = (rising("word_places"), array("word_codes"), row["words"].values) if row["words"].is_valid else (places, codes, phrases)
-            met = np.searchsorted(words[0], places + 1)
-            met[met == len(words[0])] = 0
-            follows = words[0][met] == places + 1
-            if not follows.any():
+            follows = np.flatnonzero(np.diff(places) == 1)
+            if not len(follows):
                 continue
-            size = len(words[2])
-            pairs, codes, counts = np.unique(codes[follows].astype(np.int64) * size + words[1][met[follows]],
-                                             return_inverse=True, return_counts=True)
-            longer = pc.binary_join_element_wise(phrases.take(pa.array(pairs // size)), words[2].take(pa.array(pairs % size)), " ")
-            yield _row(row["chunk"].as_py(), row["lang"].as_py(), 0, words, places[follows] + 1, codes, longer, counts)
+            pairs, longer_codes, counts = np.unique(codes[follows] * len(phrases) + codes[follows + 1], return_inverse=True, return_counts=True)
+            last_words = pc.replace_substring_regex(phrases, "^.* ", "")
+            longer = pc.binary_join_element_wise(phrases.take(pa.array(pairs // len(phrases))), last_words.take(pa.array(pairs % len(phrases))), " ")
+            yield _row(row["chunk"].as_py(), row["lang"].as_py(), 0, places[follows + 1], longer_codes, longer, counts)
 
 
 def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
