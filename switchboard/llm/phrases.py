@@ -118,17 +118,21 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row = {name: batch.column(name)[i] for name in batch.schema.names}
             places, codes = np.cumsum(_unpack(row["places"].as_py()), dtype=np.int32), _unpack(row["codes"].as_py())
             at, phrases = row["frequent"].values.flatten()
-            now = np.full(codes.max() + 1, -1)  # the code of each frequent phrase from here on
+            now = np.full(codes.max() + 1, -1, np.int32)  # the code of each frequent phrase from here on
             now[at.to_numpy()] = np.arange(len(at))
             codes = now[codes]
             places, codes = places[codes >= 0], codes[codes >= 0]
             follows = np.flatnonzero(np.diff(places) == 1)
             if not len(follows):
                 continue
-            pairs, longer_codes, counts = np.unique(codes[follows] * len(phrases) + codes[follows + 1], return_inverse=True, return_counts=True)
+            pairs, longer_codes, counts = np.unique(codes[follows].astype(np.int64) * len(phrases) + codes[follows + 1],
+                                                     return_inverse=True, return_counts=True)
             last_words = pc.replace_substring_regex(phrases, "^.* ", "")
             longer = pc.binary_join_element_wise(phrases.take(pa.array(pairs // len(phrases))), last_words.take(pa.array(pairs % len(phrases))), " ")
-            yield _row(row["chunk"].as_py(), row["lang"].as_py(), 0, places[follows + 1], longer_codes, longer, counts)
+            extended = _row(row["chunk"].as_py(), row["lang"].as_py(), 0, places[follows + 1], longer_codes, longer, counts)
+            del places, codes, phrases, follows, pairs, longer_codes, counts, last_words, longer  # while Spark takes the row
+            pa.default_memory_pool().release_unused()
+            yield extended
 
 
 def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
