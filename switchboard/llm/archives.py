@@ -8,8 +8,9 @@ was captured, an ISO date, a type and digests. Of captures with equal payloads t
 earliest (then the smallest address, then place in the archive) is kept whole as a
 response; the others become revisits that refer to it.
 
-A record that breaks off before its declared length keeps what is there. Files that
-are no ARC files, and header lines without a length, raise an error.
+A record that breaks off before its declared length keeps what is there. Empty files
+hold no records. Other files that are no ARC files, and header lines without a length,
+raise an error.
 """
 
 from __future__ import annotations
@@ -53,6 +54,8 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
 
 def arc_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """Place, header fields and content of each record after the version block."""
+    if not data:
+        return
     line_end = data.find(b"\n")
     if not data.startswith(b"filedesc://") or line_end < 0:
         raise ValueError("no ARC version block")

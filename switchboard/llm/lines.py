@@ -8,6 +8,10 @@ few runs, however many came before.
 
 A line's key is the line without white space at its ends, A-Z as a-z. Null texts
 count as empty texts (one empty line). Keys are compared by 128 bits of hashes.
+
+Rows with a null or repeated doc_id are documents of their own: of equal lines in rows
+with the same doc_id one stays. An empty table gives an empty result, and all other
+columns are handed on as they are.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchboard.llm.rows import free_name, with_row_ids
 from switchboard.sources.tables import read_table
 from switchboard.store import Store
 
@@ -69,9 +74,8 @@ def text_lines(text) -> F.Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def dropped_lines(docs: DataFrame, least_chars: int = 40, least_docs: int = 5) -> DataFrame:
-    """(doc_id, dropped): places, from 0, of the lines that a document loses."""
-    store = Store.for_job(docs.sparkSession, "lines")
+def dropped_lines(store: Store, docs: DataFrame, least_chars: int = 40, least_docs: int = 5) -> DataFrame:
+    """(doc_id, dropped): places, from 0, of the lines that a document loses; doc_ids must differ."""
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     lines = docs.select("doc_id", F.posexplode_outer(text_lines(F.col("text"))).alias("line_no", "line")) \
         .where(F.length("line") >= least_chars) \
@@ -97,14 +101,16 @@ def drop_common_lines(docs: DataFrame, least_chars: int = 40, least_docs: int =
     ``least_docs`` documents are common. Adds n_lines (before) and n_dropped;
     columns of those names are replaced.
     """
-    lost = dropped_lines(docs, least_chars, least_docs).withColumnRenamed("dropped", "_dropped")
-    lines = text_lines(F.col("text"))
-    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
-    kept = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n")
-    return docs.join(lost, "doc_id", "left").withColumn("_lines", lines) \
-        .withColumns({"text": F.when(F.col("_dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(kept),
-                      "n_lines": F.size("_lines").cast("long"), "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long")}) \
-        .drop("_lines", "_dropped")
+    store = Store.for_job(docs.sparkSession, "lines")
+    row, lines, dropped = (free_name(docs, x) for x in ("row", "lines", "dropped"))
+    docs = with_row_ids(store, docs, row)
+    lost = dropped_lines(store, docs.select(F.col(row).alias("doc_id"), "text"), least_chars, least_docs).toDF(row, dropped)
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+    kept = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+    return docs.join(lost, row, "left").withColumn(lines, text_lines(F.col("text"))) \
+        .withColumns({"text": F.when(F.col(dropped).isNull(), F.coalesce("text", F.lit(""))).otherwise(kept),
+                      "n_lines": F.size(lines).cast("long"), "n_dropped": F.coalesce(F.size(dropped), F.lit(0)).cast("long")}) \
+        .drop(row, lines, dropped)
 
 
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

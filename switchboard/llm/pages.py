@@ -7,6 +7,11 @@ hold (a menu, an advert, an article) decide for the blocks inside them. Short
 blocks that none of this settles stay open. Second pass: an open block takes the
 label of the nearest decided block, content if two are equally near.
 
+On a page with articles, text elsewhere is a notice or the like, unless there is more of
+it than in the articles. Without them, a short block between two blocks of content is
+open even if it looks like boilerplate (a line of names, a sentence full of links), but
+not if all of it is a link.
+
 An article in a container that only its class or id marks as boilerplate is content
 all the same, unless the page has an article elsewhere: the container is then a
 wrapper of the whole page, not a list of teasers or comments.
@@ -55,15 +60,21 @@ _NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)
 # Words of a class, id or role that name what a container holds.
 _NAMED = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|"
-    r"masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])",
+    r"masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])",
     re.I)
+# Words that may stand beside these in a name inside an article. Others make it a name of the
+# article's own subjects (related-work, share-price).
+_HOLDER = re.compile(r"(?:area|articles?|bar|block|box|buttons?|container|content|form|icons?|inline|inner|items?|left|links?|list|panel|"
+                     r"posts?|right|section|signup|slot|stories|top|bottom|unit|widget|wrap|wrapper|\d+|)", re.I)
 # Words with which a name tells what is beside or missing (no-sidebar, with-comments).
 _BESIDE = re.compile(r"(?<![a-z])(?:no|not|non|with|without|has|have|hide|hidden|layout|enabled|disabled)(?![a-z])", re.I)
 
 
-def _named(attributes: str) -> bool:
-    """Whether a class, id or role names boilerplate."""
-    return any(_NAMED.search(name) and not _BESIDE.search(name) for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split())
+def _named(attributes: str, whole: bool) -> bool:
+    """Whether a class, id or role names boilerplate; whole: and nothing else."""
+    names = [name for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split()]
+    return any(_NAMED.search(name) and not _BESIDE.search(name)
+               and (not whole or all(_NAMED.fullmatch(part) or _HOLDER.fullmatch(part) for part in re.split("[-_]+", name))) for name in names)
 
 
 @dataclass
@@ -118,7 +129,7 @@ def blocks(page: str) -> list[Block]:
                     break
         elif not m[4].endswith("/"):
             _, says, by_name, reopened = open_tags[-1]
-            named = _named(m[4])
+            named = _named(m[4], says is True)
             if tag in _CONTENT and not named:
                 reopened |= by_name
                 says, by_name = says is not False or by_name, False
@@ -176,6 +187,14 @@ def main_text(page: str | None) -> str:
     every = blocks(page or "")
     known = any(b.inside is None for b in every) and _known(every)
     first = [_first_pass(b, known) for b in every]
+    beside = [i for i, b in enumerate(every) if b.inside is None and first[i] is not False]
+    if sum(len(b.text) for b in every if b.inside) > sum(len(every[i].text) for i in beside):
+        for i in beside:
+            first[i] = False
+    between = [i for i in range(1, len(every) - 1) if first[i - 1] and first[i + 1] and first[i] is False and every[i].inside is None
+               and not any(every[k].inside for k in (i - 1, i + 1)) and _size(every[i].text) < LONG and every[i].linked < len(every[i].text) - 1]
+    for i in between:
+        first[i] = None
     before, after = [(len(every) + 1, False)] * len(every), [(len(every) + 1, False)] * len(every)
     for order, nearest in ((range(len(every)), before), (range(len(every) - 1, -1, -1), after)):
         distance, label = len(every) + 1, False

@@ -268,3 +268,42 @@ def test_empty_tables_give_empty_results(spark):
             vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")),
             pages.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string"))]
     assert [df.count() for df in none] == [0] * len(none)
+
+
+def test_rows_with_repeated_or_missing_ids_lose_their_own_lines_only(spark):
+    common = "This line is made up and stands in every one of many texts"
+    rows = [(1, f"first\n{common}"), (1, f"a1\nb1\n{common}\nc1"), (None, f"{common}\nn"), (2, common), (3, common), (3, common), (4, None)]
+    docs = spark.createDataFrame([(*r, k, k, k) for k, r in enumerate(rows)], "doc_id long, text string, _lines int, _dropped int, _row int")
+    got = {r._lines: r for r in lines.drop_common_lines(docs).collect()}
+    assert [got[k].text for k in range(4)] == ["first", "a1\nb1\nc1", "n", ""] and got[6].text == "" and got[0]._row == got[0]._dropped == 0
+    assert sorted((got[4].text, got[5].text)) == ["", common]
+
+
+def test_passages_of_rows_with_repeated_ids(spark):
+    shared, own = prose(80), prose(90)
+    rows = [(5, f"{prose(40)} {shared}"), (5, f"{shared} {prose(200)}"), (9, own), (9, own), (None, prose(70))]
+    got = passages.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in got) == [5, 9]  # the other row of each pair keeps its text
+    assert {r.doc_id: r.n_removed == r.n_sentences for r in got} == {5: False, 9: True}
+
+
+def test_empty_arc_files_hold_no_records():
+    assert list(archives.arc_records(b"")) == []
+
+
+def test_main_text_keeps_sections_named_after_the_subject():
+    long = "The cat and the dog are in the house with a hat that is on it. " * 4
+    own = "".join(f"<{tag}><p>{long}{k}</p></{tag.split()[0]}>" for k, tag in enumerate(["section id=naval-battles", 'section id="related-work"', 'div class="share-price"']))
+    around = "".join(f'<div class="{name}">{long}</div>' for name in ("share-buttons", "related-posts", "ad", "newsletter_signup", "comments"))
+    assert pages.main_text(f"<article>{own}{around}</article>") == "\n".join(f"{long}{k}" for k in range(3))
+
+
+def test_main_text_between_and_beside_content():
+    long = "The cat and the dog are in the house with a hat that is on it. " * 4
+    names, linked = "Anna Berg, Carl Dorn, Emil Falk, Gerd Horn", "See <a href=1>the long list of all cats</a> here."
+    for short in (names, linked):
+        plain = short.replace("<a href=1>", "").replace("</a>", "")
+        assert pages.main_text(f"<p>{long}</p><p>{short}</p><p>{long}</p>") == f"{long.strip()}\n{plain}\n{long.strip()}"
+    assert pages.main_text(f"<p>{long}</p><p><a href=1>Read this as well, it is on the cat</a></p><p>{long}</p>") == f"{long.strip()}\n{long.strip()}"
+    notice = "<p>We use cookies on this site to make it work for you.</p>"
+    assert pages.main_text(f"{notice}<article><p>{long}</p></article>{notice}") == long.strip()
