@@ -8,14 +8,16 @@ pairs that do are compared by their weighted shingles (weight: how often a shing
 occurs), which decides.
 
 Null texts and items hold nothing. An item shorter than a shingle matches only a
-text of the same words. Repeated items are reported one by one.
+text of the same words. Repeated items are reported one by one, and so are rows with a
+null or repeated doc_id. Empty tables give an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from switchboard.llm.rows import with_row_ids
 from switchboard.sources.tables import read_table
 from switchboard.store import Store
 
@@ -55,14 +57,16 @@ def _blocks(table: DataFrame) -> DataFrame:
 def leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Passages of ``items`` (item_id, text) in ``docs`` (doc_id, text).
 
-    Returns doc_id, item_id, start (word, from 0), n_words and similarity, one row
-    for the best window of each document and item.
+    Returns doc_id, item_id, start (word, from 0), n_words and similarity, one row for
+    each place where a document holds an item: the best of the windows that start within
+    half an item's length of the one before.
     """
     store = Store.for_job(docs.sparkSession, "leaks")
     wanted = store.write("items", _shingled(items.select("item_id", "text"), shingle_words)
                          .select("item_id", "n_words", F.posexplode_outer("shingles").alias("place", "shingle")))
     places = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-    texts = docs.select("doc_id", "text")
+    rows = with_row_ids(store, docs.select("doc_id", "text"), "row")
+    texts = rows.select(F.col("row").alias("doc_id"), "text")
     met = _shingled(texts, shingle_words).select("doc_id", F.posexplode_outer("shingles").alias("at", "shingle")) \
         .join(places, "shingle").select("doc_id", "item_id", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), F.col("n_words").alias("size"))
     # One row for each document with all its windows, so that its text is sent once.
@@ -81,8 +85,12 @@ def leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, similarity:
         .groupBy(*WINDOW, "size").agg(F.sum(F.least("weight", "item_weight")).alias("shared"))
     alike = near.join(shared, WINDOW).withColumn("similarity", F.col("shared") / (F.col("n") + F.col("n_item") - F.col("shared"))) \
         .where(F.col("similarity") >= similarity)
-    return alike.groupBy("doc_id", "item_id").agg(F.max_by(F.struct("start", F.col("size").alias("n_words"), "similarity"),
-                                                           F.struct("similarity", -F.col("start"))).alias("best")).select("doc_id", "item_id", "best.*")
+    in_order = Window.partitionBy("doc_id", "item_id").orderBy("start")
+    apart = F.coalesce(2 * (F.col("start") - F.lag("start").over(in_order)) >= F.col("size"), F.lit(False))
+    places = alike.withColumn("apart", apart.cast("int")).withColumn("place", F.sum("apart").over(in_order))
+    best = F.max_by(F.struct("start", F.col("size").alias("n_words"), "similarity"), F.struct("similarity", -F.col("start")))
+    found = store.write("found", places.groupBy(F.col("doc_id").alias("row"), "item_id", "place").agg(best.alias("best")))
+    return rows.select("row", "doc_id").join(found, "row").select("doc_id", "item_id", "best.*")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,9 +92,43 @@ def test_leaks_finds_copied_items_only(spark):
     texts = [prose(40) + " " + items[0].upper() + ".\n" + prose(9), items[1], changed(items[1], [4]), changed(items[1], [4, 20, 40]), prose(80), None, "", items[4] + " " + items[4]]
     found = leaks.leaks(table(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 1), (7, 4)}
+    assert sorted(r.start for r in found if r.doc_id == 7) == [0, 18]
     assert {r.doc_id: r.start for r in found}[0] == 40
 
 
+def test_leaks_match_all_windows(spark):
+    items = [prose(n) for n in (12, 25, 60)] + ["of of of of of of", "two words"]
+    texts = [prose(300) for _ in range(5)] + ["Two  Words", "two words more"]
+    for k in range(40):
+        cut = [changed(i, draw.sample(range(len(i.split())), draw.randint(0, 2))) for i in draw.sample(items[:3], 2)]
+        texts.append(" ".join([prose(k), cut[0], prose(k % 3), cut[1], prose(9), cut[0]]))
+    runs = lambda w: [tuple(w[i:i + 5]) for i in range(max(len(w) - 4, 1))]
+    expected = []
+    for d, text in enumerate(texts):
+        all_runs = runs(text.lower().split())
+        for i, item in enumerate(items):
+            size, wanted, near = len(item.split()), collections.Counter(runs(item.split())), []
+            for start in range(max(len(all_runs) - max(size - 4, 1), 0) + 1):
+                held = collections.Counter(all_runs[start:start + max(size - 4, 1)])
+                similarity = (held & wanted).total() / (held | wanted).total()
+                if similarity >= 0.8:
+                    if near and 2 * (start - near[-1][0]) < size:
+                        near[-1] = (start, max(near[-1][1], similarity))
+                    else:
+                        near.append((start, similarity))
+            expected += [(d, i, round(x, 6)) for _, x in near]
+    found = leaks.leaks(table(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    got, wanted = (collections.Counter(x) for x in ([(r.doc_id, r.item_id, round(r.similarity, 6)) for r in found], expected))
+    assert (got - wanted, wanted - got) == ({}, {}) and len(expected) > 50
+
+
+def test_leaks_in_rows_with_repeated_ids(spark):
+    item = prose(30)
+    docs = spark.createDataFrame([(1, prose(50)), (1, f"{prose(9)} {item}"), (None, item), (2, item), (2, item)], "doc_id long, text string")
+    found = leaks.leaks(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert sorted(((r.doc_id or 0), r.start) for r in found) == [(0, 0), (1, 9), (2, 0), (2, 0)]
+
+
 def test_mixture_meets_its_targets(spark):
     texts = [prose(50 + i) for i in range(120)] + [None, ""]
     rows = mixing.mix(table(spark, texts), targets={"source": {"s0": 0.7, "s1": 0.3}}).collect()
