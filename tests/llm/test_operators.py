@@ -216,7 +216,20 @@ def test_passages_of_51_words_without_marks_are_found(spark):
     texts = [f"{prose(30)} {s} {prose(30)}" for s in shared + shared]
     got = {r.doc_id: r.text for r in passages.drop_repeats(table(spark, texts)).collect()}
     assert set(got) == set(range(400, 800))
-    assert all(got[i].startswith(texts[i][:149]) and got[i].endswith(texts[i][-149:]) for i in got)
+    for i, text in got.items():
+        own, first, begin, end = texts[i].split(), texts[i - 400].split(), 30, 81
+        while own[begin - 1] == first[begin - 1]:  # words beside the passage that are equal by chance repeat too
+            begin -= 1
+        while own[end] == first[end]:
+            end += 1
+        assert text.startswith(" ".join(own[:begin])) and text.endswith(" ".join(own[end:]))
+
+
+def test_copies_lose_their_last_sentences_too(spark):
+    texts = [" ".join(f"w{i}x{k}" + "." * (k % every == 0) for k in range(1, n)) for i, (n, every) in enumerate([(61, 9), (75, 4), (90, 100), (131, 2), (48, 7)])]
+    got = passages.drop_repeats(table(spark, texts + [f"{t}\nOwn end {i}" for i, t in enumerate(texts)] + texts)).collect()
+    assert {r.doc_id: r.text.strip() for r in got if r.doc_id >= 10} == dict.fromkeys(range(10, 15), "")
+    assert all(r.n_removed == r.n_sentences for r in got if r.doc_id >= 10) and len(got) == 10
 
 
 @pytest.mark.parametrize("order", [2, 3, 4])
