@@ -1,6 +1,9 @@
 """Landing-line rules on made-up lines covering each rule."""
 
+from pyspark.sql import functions as F
+
 from switchboard.operators.validation import validate_entity_lines, validate_lines
+from switchboard.sources import landing as L
 
 
 def _check(spark, entity, lines):
@@ -52,3 +55,11 @@ def test_whole_numbers_as_text_and_repeated_keys(spark):
     assert {t: r["valid"] for t, r in zip(texts, rows)} == texts
     twice, broken = _check(spark, "channel", ['{"channel_id": 1, "channel_id": 2, "channel_name": "c"}', '{"channel_id": 1, "channel_id": 2'])
     assert (twice["remark"], broken["remark"]) == ("line: a key occurs twice", "line: not a JSON object")
+
+
+def test_lines_of_one_file_are_judged_by_several_tasks(spark):
+    files = spark.range(1).selectExpr("'landing/o/user_data/f.json' file_path", "'user' entity", "timestamp'2024-01-01' modified_at",
+                                      "encode(repeat('{}\n', 500), 'UTF-8') content").coalesce(1)
+    lines = L.landing_lines(files)
+    tasks = lines.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 500
