@@ -20,6 +20,7 @@ import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,9 @@ FIELDS = {  # of a record's header line, by version
     "1": ("url", "ip", "date", "content_type", "length"),
     "2": ("url", "ip", "date", "content_type", "result_code", "checksum", "location", "offset", "filename", "length"),
 }
-_CAPTURES = "record_id string, url string, ip string, captured string, content_type string, digest string, place long, head binary, payload binary"
+_CAPTURES = "path string, record_id string, url string, ip string, captured string, content_type string, digest string, place long, " \
+            "first_id string, first_url string, first_captured string, head binary, payload binary"
+_REVISITS = "array<struct<place: bigint, first_id: string, first_url: string, first_captured: string>>"
 _RECORDS = "record_type string, record_id string, url string, date string, digest string, refers_to string, head binary, payload binary"
 
 
@@ -75,15 +78,19 @@ def arc_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
         at = start + int(header["length"])
 
 
-def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _captures(batches: Iterator[pa.RecordBatch], contents: bool = True) -> Iterator[pa.RecordBatch]:
+    """Records of ARC files (path, content, revisits); those listed as revisits name the
+    capture that they repeat and leave out their payload. Without ``contents`` all are bare."""
     names = [x.split(" ")[0] for x in _CAPTURES.split(", ")]
     for batch in batches:
-        for path, data in zip(*(batch.column(i) for i in (0, 1))):
+        for path, data, revisits in zip(*batch.columns):
             rows, size = [], 0
+            firsts = {x["place"]: (x["first_id"], x["first_url"], x["first_captured"]) for x in revisits.as_py() or ()}
             for place, header, block in arc_records(_content(data.as_py())):
                 head, payload = split_http(block)
                 name = uuid.uuid5(uuid.NAMESPACE_URL, f"{path} {place} {header['date']} {header['url']}")
-                rows.append((f"<urn:uuid:{name}>", header["url"], header["ip"], header["date"], header["content_type"], digest(payload), place, head, payload))
+                rows.append((path.as_py(), f"<urn:uuid:{name}>", header["url"], header["ip"], header["date"], header["content_type"], digest(payload), place,
+                             *firsts.get(place, (None, None, None)), head if contents else b"", payload if contents and place not in firsts else b""))
                 size += len(block)
                 if size > 8 << 20:
                     yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], _schema(_CAPTURES))
@@ -100,12 +107,16 @@ def _schema(text: str) -> pa.Schema:
 def convert(spark: SparkSession, arcs: str, warcs: str) -> None:
     """Write the records of the ARC files in folder ``arcs`` as gzipped WARC files to ``warcs``."""
     store = Store.for_job(spark, "archives")
-    captures = spark.read.format("binaryFile").load(arcs).select("path", "content").mapInArrow(_captures, _CAPTURES)
-    index = store.write("index", captures.select("record_id", "url", "captured", "digest", "place"))
+    files = spark.read.format("binaryFile").load(arcs).select("path", "content")
+    index = store.write("index", files.withColumn("revisits", F.lit(None).cast(_REVISITS)).mapInArrow(partial(_captures, contents=False), _CAPTURES)
+                        .select("path", "record_id", "url", "captured", "digest", "place"))
     kept = index.groupBy("digest").agg(F.min(F.struct("captured", "url", "place", "record_id")).alias("first"))
-    kept = kept.select("digest", F.col("first.record_id").alias("first_id"), F.col("first.url").alias("first_url"), F.col("first.captured").alias("first_captured"))
+    # Files meet the list of their revisits, so compressed archives are shuffled and no payloads.
+    revisits = index.join(kept, "digest").where(F.col("record_id") != F.col("first.record_id")).groupBy("path").agg(F.collect_list(F.struct(
+        "place", F.col("first.record_id").alias("first_id"), F.col("first.url").alias("first_url"), F.col("first.captured").alias("first_captured"))).alias("revisits"))
+    captures = files.join(revisits, "path", "left").select("path", "content", "revisits").mapInArrow(_captures, _CAPTURES)
     iso = lambda c: F.date_format(F.to_timestamp(c, "yyyyMMddHHmmss"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    again = F.col("record_id") != F.col("first_id")
+    again = F.col("first_id").isNotNull()
     http = F.length("head") > 0
     text = lambda *parts: F.concat(*(F.lit(p) if isinstance(p, str) else p for p in parts))
     line = lambda name, value: text(name, ": ", value, "\r\n")
@@ -121,7 +132,7 @@ def convert(spark: SparkSession, arcs: str, warcs: str) -> None:
         line("Content-Type", F.when(http, "application/http; msgtype=response").otherwise(F.col("content_type"))),
         line("Content-Length", F.length(block).cast("string")), F.lit("\r\n"))
     # A record ends with two line ends, of which the text writer adds one.
-    captures.join(kept, "digest").select(F.concat(header.cast("binary"), block, F.lit("\r\n").cast("binary")).cast("string").alias("value")) \
+    captures.select(F.concat(header.cast("binary"), block, F.lit("\r\n").cast("binary")).cast("string").alias("value")) \
         .write.option("lineSep", "\r\n").option("compression", "gzip").text(warcs)
 
 

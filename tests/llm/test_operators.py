@@ -334,6 +334,19 @@ def test_passages_of_rows_with_repeated_ids(spark):
     assert {r.doc_id: r.n_removed == r.n_sentences for r in got} == {5: False, 9: True}
 
 
+def test_only_first_captures_carry_their_payload():
+    about, page = b"1 0 made-up\nfields\n", b"HTTP/1.1 200 OK\r\n\r\nsame"
+    data = b"filedesc://f.arc 0.0.0.0 20240101000000 text/plain %d\n" % len(about) + about
+    places = []
+    for i in range(3):
+        places.append(len(data) + (i > 0))
+        data += b"\n" * (i > 0) + b"http://h/%d 0.0.0.0 2024010100000%d text/html %d\n" % (i, i, len(page)) + page
+    again = [{"place": places[2], "first_id": "one", "first_url": "http://h/0", "first_captured": "20240101000000"}]
+    batch = pa.RecordBatch.from_pylist([{"path": "f.arc", "content": data, "revisits": again}])
+    got = [r for b in archives._captures([batch]) for r in b.to_pylist()]
+    assert [(r["first_id"], r["payload"]) for r in got] == [(None, b"same"), (None, b"same"), ("one", b"")]
+
+
 def test_empty_arc_files_hold_no_records():
     assert list(archives.arc_records(b"")) == []
 
