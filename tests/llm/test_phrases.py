@@ -3,8 +3,10 @@
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 from switchboard.llm import phrases
+from switchboard.session import run_dir
 
 
 def plainly(rows, support, longest, listed):
@@ -51,5 +53,19 @@ def test_equal_to_plain_counting(spark, monkeypatch):
         assert {tuple(r) for r in got.collect()} == plainly(rows(), support, longest, listed)
 
 
+def test_many_frequent_phrases_take_little_disk(spark, monkeypatch):
+    """Made-up texts in which nearly all phrases of up to four words are frequent."""
+    draw = random.Random(3)
+    made = [("en", " ".join(draw.choices(["north", "south", "east", "west", "upward", "downward", "left", "right"], k=400))) for _ in range(300)]
+    monkeypatch.setattr(phrases, "CHUNK_BYTES", 50_000)
+    monkeypatch.setattr(phrases, "BUCKET_WORDS", 20_000)
+    jobs = Path(run_dir(spark, "phrases")).parent
+    before = set(jobs.iterdir())
+    got = {tuple(r) for r in phrases.collocations(spark.createDataFrame(made, "lang string, text string").repartition(3), 10, 5, 2000).collect()}
+    assert got == plainly(made, 10, 5, 2000)
+    written = sum(f.stat().st_size for job in set(jobs.iterdir()) - before for f in job.rglob("*.parquet"))
+    assert written < sum(len(text) for _, text in made) / 2
+
+
 def test_no_texts(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
